@@ -19,17 +19,21 @@ def rows_after_high_water_mark(source: DataFrame, target: DataFrame, source_ts:
                         & (mark.isNull() | (F.col(source_ts) > mark)))
 
 
-def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per ``key``: the greatest by ``order`` (NULLs lowest), via a grouped max.
+def latest_per_key(rows: DataFrame, key, order: list[str]) -> DataFrame:
+    """One row per key: the greatest by ``order`` (NULLs lowest), via a grouped max.
 
-    ``order`` should, together with the other columns, make rows distinct; the
-    grouped max aggregates partially before the shuffle, so a repeated key is
-    combined on the map side.
+    ``key`` is a column name or a list of them.  ``order`` should, together
+    with the other columns, make rows distinct; the grouped max aggregates
+    partially before the shuffle, so a repeated key is combined on the map side.
     """
-    others = [c for c in rows.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in rows.columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others]))
-    return (rows.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_b"))
-            .select(key, *[F.col(f"_b.{c}").alias(c) for c in order + others])
+    nonnull = rows
+    for k in keys:
+        nonnull = nonnull.where(F.col(k).isNotNull())
+    return (nonnull.groupBy(*keys).agg(best.alias("_b"))
+            .select(*keys, *[F.col(f"_b.{c}").alias(c) for c in order + others])
             .select(*rows.columns))
 
 

@@ -83,12 +83,17 @@ def asof_rate_join(tx: DataFrame, staged_rates: DataFrame, currency: str = "sour
     time.  Other codes take the latest ``<code>USDT`` candle with
     ``ts - tolerance <= close_time <= ts``.  Future candles are never used.
     """
+    return asof_join_intervals(tx, rate_intervals(staged_rates, tolerance_hours), currency, ts,
+                               tolerance_hours, broadcast_rows)
+
+
+def asof_join_intervals(tx: DataFrame, intervals: DataFrame, currency: str = "source_currency",
+                        ts: str = "created_at", tolerance_hours: int = DEFAULT_TOLERANCE_HOURS,
+                        broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
+    """The as-of join against prepared ``rate_intervals`` (built once, reused by many batches)."""
     tol = tolerance_hours * MICROS_PER_HOUR
-    rates = rate_intervals(staged_rates, tolerance_hours)
-    if broadcast_rows:
-        rates = broadcast_if_small(rates, broadcast_rows)
-    code = clean_code(currency)
-    keyed = (tx.withColumn("_code", code)
+    rates = broadcast_if_small(intervals, broadcast_rows) if broadcast_rows else intervals
+    keyed = (tx.withColumn("_code", clean_code(currency))
              .withColumn("_hour", F.unix_micros(hour_floor(ts))))
     cond = ((F.col("_code") == F.col("rate_currency")) & (F.col("_hour") == F.col("hour_micros"))
             & (F.col("close_time") <= F.col(ts))

@@ -27,12 +27,13 @@ def _amount(name: str, numeric: str):
 
 
 def stage_transactions(raw: DataFrame, id_column: str = "txn_id",
-                       numeric: str = "decimal") -> DataFrame:
+                       numeric: str = "decimal", keep=()) -> DataFrame:
     """Staged transactions: rows with an id, amounts parsed, text untouched.
 
     Repeated rows and ids stay; status and currency codes pass through as
     written so the quality checks can still see their spellings.
     ``numeric="float"`` types amounts as 32-bit floats, as the original models do.
+    ``keep`` names extra raw columns to carry along.
     """
     return (raw.where(F.col(id_column).isNotNull())
             .select(F.col(id_column).cast("string").alias("transaction_id"),
@@ -40,7 +41,7 @@ def stage_transactions(raw: DataFrame, id_column: str = "txn_id",
                     "source_currency", "destination_currency",
                     _amount("source_amount", numeric),
                     _amount("destination_amount", numeric),
-                    "created_at", "status"))
+                    "created_at", "status", *keep))
 
 
 def stage_users(raw: DataFrame) -> DataFrame:

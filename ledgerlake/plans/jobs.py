@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import history as hist
 from ledgerlake.operators import marts, quality, rates, reports
 from ledgerlake.operators.incremental import rows_after_high_water_mark as hwm_filter
-from ledgerlake.operators.pricing import asof_rate_join, same_day_rate_join as sdj, value_in_usd
+from ledgerlake.operators.pricing import (asof_rate_join, rate_intervals, same_day_rate_join as sdj,
+                                         value_in_usd)
+from ledgerlake.plans.incremental import IncrementalRefresh, small_enough
 from ledgerlake.operators.staging import (STAGED_TRANSACTION_COLUMNS, stage_rates, stage_transactions,
                                           stage_users)
 from ledgerlake.plans.warehouse import (declared_checks, fact_of, silver_from_dir, store_fact,
@@ -499,6 +501,22 @@ def published_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql("SELECT * FROM stg_transactions")
 
 
+def warehouse_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-by-day upsert of landed transactions into the fact; returns the final fact.
+
+    History and pricing intervals are built once and stored beside the state;
+    every landing day is then one upsert batch.
+    """
+    _ready(spark)
+    state = new_run_dir(spark, "incremental")
+    history = write_parquet(_history(spark, base_dir), f"{state}/kyc_history")
+    intervals = write_parquet(rate_intervals(_staged_rates(spark, base_dir)), f"{state}/rate_intervals")
+    refresh = IncrementalRefresh(spark, state, F.broadcast(history) if small_enough(history) else history,
+                                 F.broadcast(intervals) if small_enough(intervals) else intervals)
+    refresh.run(tables.raw_transactions(spark, base_dir))
+    return refresh.current_fact()
+
+
 def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole warehouse run; returns the stored completed fact.
 

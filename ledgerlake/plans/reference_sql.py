@@ -388,3 +388,14 @@ o AS (SELECT symbol, start_time_ms, attempt AS attempts, http_status AS final_st
         CASE WHEN http_status = 200 THEN CAST(json_array_length(body) AS INTEGER) END AS n_candles,
         coalesce(error, CASE WHEN http_status <> 200 THEN body END) AS error FROM last)
 SELECT *, bool_and(ok) OVER (PARTITION BY symbol) AS pair_ok FROM o"""
+
+WAREHOUSE_INCREMENTAL_REFRESH = ("WITH raw_winners AS (SELECT * EXCLUDE (rn) FROM ("
+                                 "SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY landed_at DESC "
+                                 "NULLS LAST, source_file DESC NULLS LAST, status DESC NULLS LAST, "
+                                 "source_amount DESC NULLS LAST, user_id DESC NULLS LAST, "
+                                 "source_currency DESC NULLS LAST, destination_currency DESC NULLS LAST, "
+                                 "destination_amount DESC NULLS LAST, created_at DESC NULLS LAST, "
+                                 "rescued_data DESC NULLS LAST) AS rn FROM raw_transactions "
+                                 "WHERE txn_id IS NOT NULL) WHERE rn = 1),\n"
+                                 + COMPLETED_FACT[len("WITH "):].replace("FROM raw_transactions WHERE txn_id",
+                                                                          "FROM raw_winners WHERE txn_id", 1))
