@@ -124,40 +124,48 @@ def history_as_of_extract(bitemporal: DataFrame, extract_date) -> DataFrame:
                     "created_at"))
 
 
-def scd2_snapshot(history: DataFrame | None, current: DataFrame) -> DataFrame:
-    """Apply one extract of staged user rows to the stored history.
-
-    Per user the row with the greatest effective time counts.  A user without
-    versions gets an open version; a later time closes the open version and
-    opens a new one, even with the same level; an equal or earlier time
-    changes nothing.  Users absent from the extract keep their open version.
-    ``history=None`` starts a new history.  Replaying an extract is harmless.
+def apply_extracts(history: DataFrame | None, staged_rows: DataFrame) -> DataFrame:
+    """Apply one or more whole extracts, oldest first, to the stored history.
+
+    For each extract, per user, the row with the greatest effective time
+    counts (ties: greatest level, NULL lowest).  A user without versions gets
+    an open version; a later time closes the open version and opens a new one,
+    even with the same level; an equal or earlier time changes nothing.  Users
+    absent from an extract keep their open version.  ``history=None`` starts a
+    new history.  Replaying an extract changes nothing.
+
+    Accepted times rise strictly, so a row is applied exactly when it is later
+    than the user's open version and every earlier extract's row in the batch;
+    the whole batch is folded in one pass with per-user windows over at most
+    one row per extract.
     """
-    rows = with_effective_time(current)
-    pick = F.max(F.struct(
-        F.col("effective_at").alias("effective_at"), F.col("kyc_level").alias("kyc_level"),
-        F.col("created_at").alias("created_at")))
-    incoming = (rows.groupBy("user_id").agg(pick.alias("p"))
-                .select("user_id", F.col("p.effective_at").alias("t"),
-                        F.col("p.kyc_level").alias("new_level"),
-                        F.col("p.created_at").alias("new_created_at")))
+    cand = extract_candidates(staged_rows)
     if history is None:
-        return incoming.select("user_id", F.col("new_level").alias("kyc_level"),
-                               F.col("t").alias("valid_from"),
-                               F.lit(None).cast(TS).alias("valid_to"),
-                               F.col("new_created_at").alias("created_at"))
+        open_from = cand.select("user_id").distinct().withColumn("open_from", F.lit(None).cast(TS))
+    else:
+        open_from = (history.where(F.col("valid_to").isNull())
+                     .select("user_id", F.col("valid_from").alias("open_from")))
+    before = (Window.partitionBy("user_id").orderBy("extract_date")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    scored = (cand.join(open_from, "user_id", "left")
+              .withColumn("prior", F.greatest(F.max("effective_at").over(before), F.col("open_from"))))
+    accepted = scored.where(F.col("prior").isNull() | (F.col("effective_at") > F.col("prior")))
+    w = Window.partitionBy("user_id").orderBy("effective_at")
+    opened = accepted.select("user_id", "kyc_level", F.col("effective_at").alias("valid_from"),
+                             F.lead("effective_at").over(w).alias("valid_to"), "created_at")
+    if history is None:
+        return opened
+    first_new = accepted.groupBy("user_id").agg(F.min("effective_at").alias("_first_new"))
     closed = history.where(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
-    open_v = history.where(F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
-    both = open_v.join(incoming, "user_id", "full_outer")
-    applies = F.col("t").isNotNull() & (F.col("valid_from").isNull() | (F.col("t") > F.col("valid_from")))
-    kept_or_closed = (both.where(F.col("valid_from").isNotNull())
-                      .select("user_id", "kyc_level", "valid_from",
-                              F.when(applies, F.col("t")).alias("valid_to"), "created_at"))
-    opened = (both.where(applies)
-              .select("user_id", F.col("new_level").alias("kyc_level"), F.col("t").alias("valid_from"),
-                      F.lit(None).cast(TS).alias("valid_to"),
-                      F.col("new_created_at").alias("created_at")))
-    return closed.unionByName(kept_or_closed).unionByName(opened)
+    still_open = (history.where(F.col("valid_to").isNull()).join(first_new, "user_id", "left")
+                  .select("user_id", "kyc_level", "valid_from", F.col("_first_new").alias("valid_to"),
+                          "created_at"))
+    return closed.unionByName(still_open).unionByName(opened)
+
+
+def scd2_snapshot(history: DataFrame | None, current: DataFrame) -> DataFrame:
+    """Apply one extract of staged user rows to the stored history (see ``apply_extracts``)."""
+    return apply_extracts(history, current)
 
 
 def point_in_time_join(facts: DataFrame, history: DataFrame, key: str = "user_id",

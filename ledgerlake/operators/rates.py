@@ -22,6 +22,7 @@ from ledgerlake import schemas
 from ledgerlake.functions import clean_code, hour_ceil, hour_floor
 from ledgerlake.functions.text import DECIMAL_TEXT
 from ledgerlake.operators.pricing import QUOTE, USD_CODES
+from ledgerlake.session import ship_code
 
 MS_PER_HOUR = 3_600_000
 PAGE_LIMIT = 1000          # most candles per request
@@ -212,6 +213,8 @@ def fetch_rate_pages(pages: DataFrame, fetch_page: FetchPage, parallelism: int =
                 sleep(pause_s)
             yield _log_frame(rows)
 
+    ship_code(pages.sparkSession, "ledgerlake", fetch_page.__class__.__module__
+              if not callable(getattr(fetch_page, "__code__", None)) else fetch_page.__module__)
     spread = pages.select("symbol", "page_start_ms", "page_end_ms").repartition(parallelism, "symbol")
     return spread.mapInPandas(run, schemas.RATE_PAGES)
 
@@ -251,6 +254,8 @@ def fetch_with_cursor(pairs: DataFrame, time_range: DataFrame, fetch_page: Fetch
                     cursor = nxt
             yield _log_frame(rows)
 
+    ship_code(pairs.sparkSession, "ledgerlake", fetch_page.__class__.__module__
+              if not callable(getattr(fetch_page, "__code__", None)) else fetch_page.__module__)
     spread = (pairs.select("symbol", start.alias("start_ms"), end.alias("end_ms"))
               .repartition(parallelism, "symbol"))
     return spread.mapInPandas(run, schemas.RATE_PAGES)

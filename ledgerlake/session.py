@@ -84,3 +84,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+_SHIPPED: dict = {}
+
+
+def ship_code(spark: SparkSession, *modules) -> None:
+    """Make packages importable on executors by adding a zip of each with ``addPyFile``.
+
+    Only Python that runs inside tasks (the rate fetch) needs this; a cluster
+    that installs the package on its executors can skip it.  Each package is
+    zipped once per session into the shared folder.
+    """
+    import importlib
+    import zipfile
+
+    for module in modules:
+        mod = importlib.import_module(module) if isinstance(module, str) else module
+        name = mod.__name__.split(".")[0]
+        if name in ("__main__", "builtins") or not getattr(importlib.import_module(name), "__file__", None):
+            continue
+        key = (id(spark.sparkContext), name)
+        if key in _SHIPPED:
+            continue
+        root_mod = importlib.import_module(name)
+        pkg_dir = os.path.dirname(root_mod.__file__)
+        parent = os.path.dirname(pkg_dir)
+        target = f"{shared_root(spark)}/ledgerlake/code/{uuid.uuid4().hex}/{name}.zip"
+        os.makedirs(os.path.dirname(local_path(target)), exist_ok=True)
+        with zipfile.ZipFile(local_path(target), "w") as zf:
+            for folder, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.relpath(full, parent))
+        spark.sparkContext.addPyFile(target)
+        _SHIPPED[key] = target
