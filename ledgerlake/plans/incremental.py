@@ -15,8 +15,9 @@ Storage is merge-on-read, so a day's work is proportional to that day's rows:
 * ``base/D`` is a compaction: the current row per id after day D.  It is
   written every ``compact_every`` days, so a day reads one base and a short
   log instead of every day's folder.
-* A day is finished once its rollup folder is committed; a restart resumes at
-  the first landing day without one, and reruns a half-finished day whole.
+* ``done/`` lists finished days, written after a chunk's rollup changes; a
+  restart resumes at the first landing day not listed, and reruns a
+  half-finished chunk whole (every write of a day replaces that day's folder).
 
 A row replaces the stored row of its id when it landed later or at the same
 instant; among rows of one id landed at the same instant the greatest by
@@ -70,7 +71,10 @@ def _period_rows(moves: DataFrame) -> DataFrame:
     return (moves.select("batch_day", "sign", F.explode(periods).alias("p"), "user_id",
                          "kyc_level_at_transaction", "amount_usd")
             .select("batch_day", "p.grain", "p.period_start", "user_id", "kyc_level_at_transaction",
-                    sign.alias("n"), (F.col("amount_usd") * sign).alias("usd"),
+                    sign.alias("n"),
+                    # Negation keeps decimal(29,8); multiplying by an integer would widen
+                    # the type past 38 digits and cost decimal places.
+                    F.when(sign > 0, F.col("amount_usd")).otherwise(-F.col("amount_usd")).alias("usd"),
                     F.when(F.col("amount_usd").isNotNull(), sign).otherwise(0).alias("n_priced")))
 
 
@@ -105,11 +109,16 @@ class IncrementalRefresh:
             raise
 
     def _finished_days(self) -> list:
-        if not self._exists(self.rollup_log):
+        if not self._exists(f"{self.state_dir}/done"):
             return []
-        days = self.spark.read.parquet(self.rollup_log).select("batch_day").distinct().collect()
+        days = self.spark.read.parquet(f"{self.state_dir}/done").select("day").distinct().collect()
         return sorted(r[0] for r in days)
 
+    def _mark_done(self, days: list) -> None:
+        """Record finished days (one small file per chunk, rewritten on a rerun)."""
+        (self.spark.createDataFrame([(d,) for d in days], "day date").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.state_dir}/done/first={days[0]}"))
+
     def _latest_base(self):
         if not self._exists(f"{self.state_dir}/base"):
             return None
@@ -215,6 +224,7 @@ class IncrementalRefresh:
                                    F.sum("n_priced").alias("n_priced"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_day").parquet(self.rollup_log))
+        self._mark_done(days)
         self._done.extend(days)
         since_base = [d for d in self._done if self._base_day is None or d > self._base_day]
         if len(since_base) >= self.compact_every:

@@ -33,13 +33,13 @@ def rate_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_raw(spark, base_dir, "rate_pages")
 
 
-# CSV options that keep text byte for byte: no trimming, a quoted empty string
-# stays empty and an unquoted empty field is NULL, timestamps keep microseconds.
+# CSV options that keep text byte for byte: no trimming, NULL written as \N
+# (so an empty string stays an empty string), timestamps keep microseconds.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": "\"\"",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
