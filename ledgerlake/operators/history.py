@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import small_side_join
 from ledgerlake.schemas import S, TS
 
 HISTORY_COLUMNS = ["user_id", "kyc_level", "valid_from", "valid_to", "created_at"]
@@ -168,25 +169,30 @@ def scd2_snapshot(history: DataFrame | None, current: DataFrame) -> DataFrame:
     return apply_extracts(history, current)
 
 
+# History up to this many versions is broadcast to the transaction join.
+BROADCAST_HISTORY_ROWS = 5_000_000
+
+
 def point_in_time_join(facts: DataFrame, history: DataFrame, key: str = "user_id",
                        ts: str = "created_at", level_alias: str = "kyc_level_at_transaction",
-                       broadcast_history: bool = False) -> DataFrame:
+                       strategy: str = "auto", broadcast_rows: int = BROADCAST_HISTORY_ROWS) -> DataFrame:
     """Left-join each fact row to the version valid at its time.
 
     ``valid_from <= ts < valid_to`` (open versions have no end), so a fact at
     the instant of a change gets the new level; no match gives NULL.  Versions
-    of a user never overlap, so the row count is preserved.  The equality on
-    the user key is the join key and the interval is a residual condition, so
-    Spark uses a hash or sort-merge join (never a nested loop); a user with a
-    large share of the facts is split across tasks by adaptive skew handling.
+    of a user never overlap, so the row count is preserved.  The user key is
+    the join key and the interval a residual condition, so Spark never uses a
+    nested loop.  A history checked to be small is broadcast; a larger one is
+    joined with salting on the fact time, so a user holding a large share of
+    the facts is spread over many tasks.  ``strategy`` ('auto', 'broadcast',
+    'salted') lets a caller that joins one history to many batches decide once.
     """
     h = history.select(F.col(key).alias("_h_key"), F.col("valid_from").alias("_h_from"),
                        F.col("valid_to").alias("_h_to"), F.col("kyc_level").alias(level_alias))
-    if broadcast_history:
-        h = F.broadcast(h)
     cond = ((F.col(key) == F.col("_h_key")) & (F.col("_h_from") <= F.col(ts))
             & (F.col("_h_to").isNull() | (F.col(ts) < F.col("_h_to"))))
-    return facts.join(h, cond, "left").drop("_h_key", "_h_from", "_h_to")
+    joined = small_side_join(facts, h, cond, "left", F.col(ts), strategy, broadcast_rows)
+    return joined.drop("_h_key", "_h_from", "_h_to")
 
 
 def current_level_join(facts: DataFrame, history: DataFrame, key: str = "user_id",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import clean_code, hour_floor, utc_day
 from ledgerlake.functions.timecols import MICROS_PER_HOUR
 from ledgerlake.operators.history import point_in_time_join
+from ledgerlake.operators.joins import small_side_join
 from ledgerlake.schemas import PRICE, USD
 
 QUOTE = "USDT"
@@ -26,19 +27,10 @@ USD_CODES = ("USD", "USDT")
 
 DEFAULT_TOLERANCE_HOURS = 24
 # A rate table up to this many rows is broadcast to the transaction join;
-# beyond it the join shuffles on (currency, hour).
+# beyond it the join shuffles on (currency, hour) with salting.
 BROADCAST_RATE_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
-
-    The count is checked, not guessed, so a side that grows past the bound
-    falls back to a shuffled join instead of exhausting executor memory.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def base_currency(symbol) -> F.Column:
     """The currency code of a ``<code>USDT`` pair, NULL for other symbols."""
     s = F.col(symbol) if isinstance(symbol, str) else symbol
@@ -76,7 +68,7 @@ def rate_intervals(staged_rates: DataFrame,
 
 def asof_rate_join(tx: DataFrame, staged_rates: DataFrame, currency: str = "source_currency",
                    ts: str = "created_at", tolerance_hours: int = DEFAULT_TOLERANCE_HOURS,
-                   broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
+                   strategy: str = "auto", broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
     """Add ``close_rate_to_usd`` and ``rate_close_time`` without changing the row count.
 
     The code is trimmed and upper-cased; USD and USDT get rate 1 and no candle
@@ -84,22 +76,27 @@ def asof_rate_join(tx: DataFrame, staged_rates: DataFrame, currency: str = "sour
     ``ts - tolerance <= close_time <= ts``.  Future candles are never used.
     """
     return asof_join_intervals(tx, rate_intervals(staged_rates, tolerance_hours), currency, ts,
-                               tolerance_hours, broadcast_rows)
+                               tolerance_hours, strategy, broadcast_rows)
 
 
 def asof_join_intervals(tx: DataFrame, intervals: DataFrame, currency: str = "source_currency",
                         ts: str = "created_at", tolerance_hours: int = DEFAULT_TOLERANCE_HOURS,
-                        broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
-    """The as-of join against prepared ``rate_intervals`` (built once, reused by many batches)."""
+                        strategy: str = "auto", broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
+    """The as-of join against prepared ``rate_intervals`` (built once, reused by many batches).
+
+    Intervals checked to be small are broadcast; more are joined with salting
+    on the transaction time, so a busy (currency, hour) is spread over tasks.
+    ``strategy`` ('auto', 'broadcast', 'salted') lets a caller that joins the
+    same intervals to many batches decide once.
+    """
     tol = tolerance_hours * MICROS_PER_HOUR
-    rates = broadcast_if_small(intervals, broadcast_rows) if broadcast_rows else intervals
     keyed = (tx.withColumn("_code", clean_code(currency))
              .withColumn("_hour", F.unix_micros(hour_floor(ts))))
     cond = ((F.col("_code") == F.col("rate_currency")) & (F.col("_hour") == F.col("hour_micros"))
             & (F.col("close_time") <= F.col(ts))
             & (F.col("next_close_time").isNull() | (F.col(ts) < F.col("next_close_time")))
             & (F.unix_micros(ts) <= F.unix_micros("close_time") + F.lit(tol)))
-    joined = keyed.join(rates, cond, "left")
+    joined = small_side_join(keyed, intervals, cond, "left", F.col(ts), strategy, broadcast_rows)
     is_usd = F.col("_code").isin(*USD_CODES)
     return (joined
             .withColumn("close_rate_to_usd",
@@ -145,7 +142,7 @@ ENRICHED_COLUMNS = [
 
 
 def enrich_transactions(staged_tx: DataFrame, history: DataFrame, staged_rates: DataFrame,
-                        pricing: str = "asof", broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
+                        pricing: str = "asof") -> DataFrame:
     """Silver result: every staged transaction with its level and USD value at that time.
 
     ``pricing="asof"`` (default) keeps one row per transaction;
@@ -153,7 +150,7 @@ def enrich_transactions(staged_tx: DataFrame, history: DataFrame, staged_rates:
     """
     with_level = point_in_time_join(staged_tx, history)
     if pricing == "asof":
-        priced = asof_rate_join(with_level, staged_rates, broadcast_rows=broadcast_rows)
+        priced = asof_rate_join(with_level, staged_rates)
     elif pricing == "same_day":
         priced = same_day_rate_join(with_level, staged_rates)
     else:

@@ -32,25 +32,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerlake import schemas
 
 from ledgerlake.functions import month_start, quarter_start, utc_day
 from ledgerlake.functions.timecols import day_start
 from ledgerlake.operators import marts
-from ledgerlake.operators.history import point_in_time_join
+from ledgerlake.operators.history import BROADCAST_HISTORY_ROWS, point_in_time_join
 from ledgerlake.operators.incremental import latest_per_key
-from ledgerlake.operators.pricing import asof_join_intervals, value_in_usd
+from ledgerlake.operators.joins import choose_strategy
+from ledgerlake.operators.pricing import BROADCAST_RATE_ROWS, asof_join_intervals, value_in_usd
 from ledgerlake.operators.staging import stage_transactions
 from ledgerlake.schemas import TOTAL
 
 UPSERT_ORDER = ["landed_at", "source_file", "status", "source_amount"]
-# Static inputs up to this many rows are broadcast to every day's batch.
-BROADCAST_ROWS = 2_000_000
-
-
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """Whether a (stored, static) frame is checked to be small enough to broadcast."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
+_RAW_WITH_ORDER = T.StructType(schemas.RAW_TRANSACTIONS.fields + [
+    T.StructField("_order", T.StructType([T.StructField("landed_at", T.TimestampType()),
+                                          T.StructField("source_file", T.StringType()),
+                                          T.StructField("status", T.StringType()),
+                                          T.StructField("source_amount", T.StringType())])),
+    T.StructField("batch_day", T.DateType())])
 
 GRAINS = {"day": day_start, "month": month_start, "quarter": quarter_start}
 
@@ -85,11 +87,15 @@ class IncrementalRefresh:
     state_dir: str
     history: DataFrame
     rate_intervals: DataFrame
-    compact_every: int = 30
+    compact_every: int = 92
 
     def __post_init__(self):
         self._done: list = self._finished_days()
         self._base_day = self._latest_base()
+        # The static sides are sized once; every day's batch reuses the choice.
+        self._history_join = choose_strategy(self.history, BROADCAST_HISTORY_ROWS)
+        self._rates_join = choose_strategy(self.rate_intervals, BROADCAST_RATE_ROWS)
+        self._log_schema = self._enrich(self.spark.createDataFrame([], _RAW_WITH_ORDER)).schema
 
     @property
     def fact_log(self) -> str:
@@ -136,7 +142,7 @@ class IncrementalRefresh:
         if self._base_day is not None and (before_day is None or self._base_day < before_day):
             parts.append(self.spark.read.parquet(f"{self.state_dir}/base/base_day={self._base_day}"))
         if days:
-            parts.append(self.spark.read.parquet(*[f"{self.fact_log}/batch_day={d}" for d in days]))
+            parts.append(self._read_log(days).drop("batch_day"))
         if not parts:
             return None
         out = parts[0]
@@ -195,7 +201,9 @@ class IncrementalRefresh:
                 .where(F.col("batch_day").isin(*day_set))
                 .withColumn("_order", _order_key()))
         winners = latest_per_key(rows, ["txn_id", "batch_day"], ["_order"])
-        (self._enrich(winners).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        enriched = self._enrich(winners)
+        self._log_schema = enriched.schema
+        (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_day").parquet(self.fact_log))
         landed = self._read_log(days)
         value = F.struct(*[F.col(c) for c in marts.FACT_COLUMNS if c != "transaction_id"])
@@ -232,7 +240,8 @@ class IncrementalRefresh:
 
     def _read_log(self, days: list) -> DataFrame:
         paths = [f"{self.fact_log}/batch_day={d}" for d in days]
-        return self.spark.read.option("basePath", self.fact_log).parquet(*paths)
+        return (self.spark.read.option("basePath", self.fact_log).schema(self._log_schema)
+                .parquet(*paths))
 
     def _compact(self, day) -> None:
         self.current_rows().write.mode("overwrite").parquet(f"{self.state_dir}/base/base_day={day}")
@@ -240,8 +249,8 @@ class IncrementalRefresh:
 
     def _enrich(self, winners: DataFrame) -> DataFrame:
         staged = stage_transactions(winners, keep=("_order", "batch_day"))
-        leveled = point_in_time_join(staged, self.history)
-        priced = value_in_usd(asof_join_intervals(leveled, self.rate_intervals, broadcast_rows=0))
+        leveled = point_in_time_join(staged, self.history, strategy=self._history_join)
+        priced = value_in_usd(asof_join_intervals(leveled, self.rate_intervals, strategy=self._rates_join))
         return (priced.withColumnRenamed("created_at", "transaction_date")
                 .withColumnRenamed("destination_currency", "currency")
                 .select(*marts.FACT_COLUMNS, "_order", "batch_day"))
@@ -252,7 +261,7 @@ class IncrementalRefresh:
         done = set(self._done)
         return [d for d in days if d is not None and d not in done]
 
-    def run(self, raw: DataFrame, max_days: int | None = None, days_per_job: int = 31) -> int:
+    def run(self, raw: DataFrame, max_days: int | None = None, days_per_job: int = 92) -> int:
         """Process pending landing days in order; returns how many were processed.
 
         A daily schedule finds one pending day; a backlog is worked through

@@ -13,7 +13,7 @@ from ledgerlake.operators import marts, quality, rates, reports
 from ledgerlake.operators.incremental import rows_after_high_water_mark as hwm_filter
 from ledgerlake.operators.pricing import (asof_rate_join, rate_intervals, same_day_rate_join as sdj,
                                          value_in_usd)
-from ledgerlake.plans.incremental import IncrementalRefresh, small_enough
+from ledgerlake.plans.incremental import IncrementalRefresh
 from ledgerlake.operators.staging import (STAGED_TRANSACTION_COLUMNS, stage_rates, stage_transactions,
                                           stage_users)
 from ledgerlake.plans.warehouse import (declared_checks, fact_of, silver_from_dir, store_fact,
@@ -511,8 +511,7 @@ def warehouse_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFra
     state = new_run_dir(spark, "incremental")
     history = write_parquet(_history(spark, base_dir), f"{state}/kyc_history")
     intervals = write_parquet(rate_intervals(_staged_rates(spark, base_dir)), f"{state}/rate_intervals")
-    refresh = IncrementalRefresh(spark, state, F.broadcast(history) if small_enough(history) else history,
-                                 F.broadcast(intervals) if small_enough(intervals) else intervals)
+    refresh = IncrementalRefresh(spark, state, history, intervals)
     refresh.run(tables.raw_transactions(spark, base_dir))
     return refresh.current_fact()
 

@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import utc_day
 from ledgerlake.operators import marts, quality
-from ledgerlake.operators.history import HISTORY_COLUMNS, apply_extracts, point_in_time_join
-from ledgerlake.operators.pricing import asof_join_intervals, value_in_usd
+from ledgerlake.operators.history import (BROADCAST_HISTORY_ROWS, HISTORY_COLUMNS, apply_extracts,
+                                          point_in_time_join)
+from ledgerlake.operators.joins import choose_strategy
+from ledgerlake.operators.pricing import BROADCAST_RATE_ROWS, asof_join_intervals, value_in_usd
 from ledgerlake.operators.staging import stage_transactions, stage_users
 from ledgerlake.schemas import TOTAL
 from ledgerlake.streaming.landing import append_available, run_batches_available
 
 
-def enrich_completed(tx: DataFrame, history: DataFrame, intervals: DataFrame) -> DataFrame:
+def static_strategies(history: DataFrame, intervals: DataFrame) -> tuple[str, str]:
+    """Size the static sides once, before a stream starts: broadcast or salted joins."""
+    return (choose_strategy(history, BROADCAST_HISTORY_ROWS),
+            choose_strategy(intervals, BROADCAST_RATE_ROWS))
+
+
+def enrich_completed(tx: DataFrame, history: DataFrame, intervals: DataFrame,
+                     strategies: tuple[str, str] = ("auto", "auto")) -> DataFrame:
     """Completed fact rows of raw transaction rows, batch or streaming.
 
     ``history`` and ``intervals`` are static; the joins are stream-static
     left joins, so each arriving row is priced and leveled on arrival.
     """
     staged = stage_transactions(tx).where(F.col("status") == marts.COMPLETED)
-    leveled = point_in_time_join(staged, history)
-    priced = value_in_usd(asof_join_intervals(leveled, intervals, broadcast_rows=0))
+    leveled = point_in_time_join(staged, history, strategy=strategies[0])
+    priced = value_in_usd(asof_join_intervals(leveled, intervals, strategy=strategies[1]))
     return (priced.withColumnRenamed("created_at", "transaction_date")
             .withColumnRenamed("destination_currency", "currency").select(*marts.FACT_COLUMNS))
 
@@ -36,7 +45,9 @@ def enrich_completed(tx: DataFrame, history: DataFrame, intervals: DataFrame) ->
 def stream_enriched_fact(tx_stream: DataFrame, history: DataFrame, intervals: DataFrame,
                          fact_path: str, checkpoint: str) -> int:
     """Append completed, enriched rows to the fact table as transactions land."""
-    return append_available(enrich_completed(tx_stream, history, intervals), fact_path, checkpoint)
+    strategies = static_strategies(history, intervals)
+    return append_available(enrich_completed(tx_stream, history, intervals, strategies), fact_path,
+                            checkpoint)
 
 
 DAILY_KEYS = ["user_id", "kyc_level_at_transaction", "day"]
@@ -59,8 +70,10 @@ def stream_daily_volume(tx_stream: DataFrame, history: DataFrame, intervals: Dat
     day, so none is dropped, and no streaming state grows with the key space.
     Read the rollup with :func:`daily_rollup_from_changes`.
     """
+    strategies = static_strategies(history, intervals)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = _daily_changes(enrich_completed(batch, history, intervals))
+        changes = _daily_changes(enrich_completed(batch, history, intervals, strategies))
         changes.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
 
     return run_batches_available(tx_stream, handle, checkpoint)

@@ -44,7 +44,7 @@ def static_inputs(spark, odd_dir):
     root = fresh(spark, "static")
     history = jobs.write_parquet(jobs._history(spark, odd_dir), f"{root}/h")
     intervals = jobs.write_parquet(rate_intervals(jobs._staged_rates(spark, odd_dir)), f"{root}/iv")
-    return F.broadcast(history), F.broadcast(intervals)
+    return history, intervals
 
 
 def test_csv_landing_keeps_every_row_once(spark, odd_dir):
