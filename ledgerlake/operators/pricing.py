@@ -107,7 +107,8 @@ def asof_join_intervals(tx: DataFrame, intervals: DataFrame, currency: str = "so
 
 
 def same_day_rate_join(tx: DataFrame, staged_rates: DataFrame, match: str = "base",
-                       currency: str = "source_currency", ts: str = "created_at") -> DataFrame:
+                       currency: str = "source_currency", ts: str = "created_at",
+                       strategy: str = "auto", broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
     """Literal pricing: every candle of the currency closing on the transaction's UTC day.
 
     ``match="base"`` compares the code with the symbol minus its trailing USDT;
@@ -125,7 +126,8 @@ def same_day_rate_join(tx: DataFrame, staged_rates: DataFrame, match: str = "bas
                                 F.col("close_time"), F.col("close_price").alias("close_rate_to_usd"))
     keyed = tx.withColumn("_day", utc_day(ts))
     cond = (F.col(currency) == F.col("_r_code")) & (F.col("_day") == F.col("_r_day"))
-    return keyed.join(rates, cond, "left").drop("_r_code", "_r_day", "_day")
+    joined = small_side_join(keyed, rates, cond, "left", F.col(ts), strategy, broadcast_rows)
+    return joined.drop("_r_code", "_r_day", "_day")
 
 
 def value_in_usd(priced: DataFrame, amount: str = "source_amount",

@@ -123,3 +123,34 @@ def candle_gap_hours(staged_rates: DataFrame) -> DataFrame:
     present = opens.select("symbol", F.col("open_micros").alias("hour_micros")).distinct()
     return (hours.join(present, ["symbol", "hour_micros"], "left_anti")
             .select("symbol", F.timestamp_micros("hour_micros").alias("missing_open_time")))
+
+
+def price_staleness_report(priced: DataFrame) -> DataFrame:
+    """Age of the candle that priced each transaction, per cleaned currency and month.
+
+    Over transactions priced from a candle (rate 1 codes have no candle): the
+    count, and the mean and greatest age in whole seconds.  It shows how much
+    of the pricing tolerance is used, per currency.
+    """
+    rows = priced.where(F.col("rate_close_time").isNotNull())
+    age = seconds_between("created_at", "rate_close_time")
+    return (rows.groupBy(month_start("created_at").alias("month"),
+                         clean_code("source_currency").alias("source_currency"))
+            .agg(F.count(F.lit(1)).alias("n_priced"), F.avg(age).alias("avg_age_seconds"),
+                 F.max(age).alias("max_age_seconds")))
+
+
+def kyc_transitions_monthly(history: DataFrame) -> DataFrame:
+    """Level changes per month: each (from level, to level) move between consecutive versions.
+
+    A version that repeats its predecessor's level is not a move.  The month
+    is that of the new version's start.  Versions per user are few, so the
+    per-user window is small.
+    """
+    w = Window.partitionBy("user_id").orderBy("valid_from")
+    moves = (history.withColumn("from_level", F.lag("kyc_level").over(w))
+             .withColumn("first", F.row_number().over(w) == 1)
+             .where(~F.col("first") & ~F.col("from_level").eqNullSafe(F.col("kyc_level"))))
+    return (moves.groupBy(month_start("valid_from").alias("month"), "from_level",
+                          F.col("kyc_level").alias("to_level"))
+            .agg(F.count(F.lit(1)).alias("n_users")))

@@ -403,6 +403,19 @@ def rate_coverage_by_currency(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.rate_coverage_by_currency(priced)
 
 
+def price_staleness_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age of the candles used for pricing, per currency and month."""
+    _ready(spark)
+    priced = asof_rate_join(_staged_tx(spark, base_dir), _staged_rates(spark, base_dir))
+    return reports.price_staleness_report(priced)
+
+
+def kyc_transitions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KYC level moves (from, to) per month, from the level history."""
+    _ready(spark)
+    return reports.kyc_transitions_monthly(_history(spark, base_dir))
+
+
 # --- rate acquisition -----------------------------------------------------
 
 def distinct_currencies(spark: SparkSession, base_dir: str) -> DataFrame:

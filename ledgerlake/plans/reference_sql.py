@@ -399,3 +399,16 @@ WAREHOUSE_INCREMENTAL_REFRESH = ("WITH raw_winners AS (SELECT * EXCLUDE (rn) FRO
                                  "WHERE txn_id IS NOT NULL) WHERE rn = 1),\n"
                                  + COMPLETED_FACT[len("WITH "):].replace("FROM raw_transactions WHERE txn_id",
                                                                           "FROM raw_winners WHERE txn_id", 1))
+
+PRICE_STALENESS_REPORT = _with("asof") + f"""SELECT {_month('created_at')} AS month,
+  upper({_strip('source_currency')}) AS source_currency, count(*) AS n_priced,
+  avg(floor((epoch_us(created_at) - epoch_us(rate_close_time)) / 1000000)) AS avg_age_seconds,
+  CAST(max(floor((epoch_us(created_at) - epoch_us(rate_close_time)) / 1000000)) AS BIGINT)
+    AS max_age_seconds
+FROM priced WHERE rate_close_time IS NOT NULL GROUP BY 1, 2"""
+
+KYC_TRANSITIONS_MONTHLY = _with("history") + f""", moves AS (
+  SELECT *, lag(kyc_level) OVER (PARTITION BY user_id ORDER BY valid_from) AS from_level,
+         row_number() OVER (PARTITION BY user_id ORDER BY valid_from) AS rn FROM history)
+SELECT {_month('valid_from')} AS month, from_level, kyc_level AS to_level, count(*) AS n_users
+FROM moves WHERE rn > 1 AND from_level IS DISTINCT FROM kyc_level GROUP BY 1, 2, 3"""

@@ -114,3 +114,13 @@ def test_top_users_match_a_plain_ranking(spark, base):
              .where("r <= 10").collect()}
     got = {(r.month, r.rank, r.user_id) for r in jobs.top_users_monthly(spark, base).collect()}
     assert got == plain
+
+
+def test_salted_joins_equal_broadcast_joins(spark, odd_dir):
+    from ledgerlake.operators.pricing import asof_rate_join
+    tx = jobs.staged_transactions(spark, odd_dir)
+    history = jobs.kyc_history_backfill(spark, odd_dir)
+    rates = jobs.staged_rates(spark, odd_dir)
+    for join in (lambda s: hist.point_in_time_join(tx, history, strategy=s),
+                 lambda s: asof_rate_join(tx, rates, strategy=s)):
+        assert Counter(join("salted").collect()) == Counter(join("broadcast").collect())
