@@ -312,8 +312,9 @@ UNION ALL SELECT txn_id, user_id, source_amount, destination_amount, status, lan
 CANDLE_GAP_HOURS = _with("stg_rates") + """, span AS (
   SELECT symbol, min(open_time) AS lo, max(open_time) AS hi FROM stg_rates GROUP BY 1),
 hours AS (
-  SELECT symbol, unnest(generate_series(date_trunc('hour', lo) + CASE WHEN date_trunc('hour', lo) < lo
-         THEN INTERVAL 1 HOUR ELSE INTERVAL 0 HOUR END, hi, INTERVAL 1 HOUR)) AS h FROM span)
+  SELECT symbol, unnest(generate_series(lo_h + CASE WHEN lo_h < lo THEN INTERVAL 1 HOUR
+         ELSE INTERVAL 0 HOUR END, hi, INTERVAL 1 HOUR)) AS h
+  FROM (SELECT *, date_trunc('hour', lo AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS lo_h FROM span))
 SELECT symbol, h AS missing_open_time FROM hours
 WHERE NOT EXISTS (SELECT 1 FROM stg_rates r WHERE r.symbol = hours.symbol AND r.open_time = hours.h)"""
 
@@ -363,9 +364,10 @@ DISTINCT_CURRENCIES = """SELECT DISTINCT c AS currency FROM (
   SELECT destination_currency FROM raw_transactions) WHERE c IS NOT NULL"""
 
 HOURLY_TIME_RANGE = """WITH b AS (SELECT min(created_at) AS lo, max(created_at) AS hi FROM raw_transactions),
-r AS (SELECT date_trunc('hour', lo) AS start_time,
-        CASE WHEN date_trunc('hour', hi) = hi THEN hi ELSE date_trunc('hour', hi) + INTERVAL 1 HOUR END
-          AS end_time FROM b)
+h AS (SELECT lo, hi, date_trunc('hour', lo AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS lo_h,
+        date_trunc('hour', hi AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hi_h FROM b),
+r AS (SELECT lo_h AS start_time,
+        CASE WHEN hi_h = hi THEN hi ELSE hi_h + INTERVAL 1 HOUR END AS end_time FROM h)
 SELECT start_time, end_time, epoch_ms(start_time) AS start_ms, epoch_ms(end_time) AS end_ms FROM r"""
 
 TRADING_PAIRS = f"""SELECT DISTINCT c AS currency, c || 'USDT' AS symbol FROM (

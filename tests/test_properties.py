@@ -124,3 +124,13 @@ def test_salted_joins_equal_broadcast_joins(spark, odd_dir):
     for join in (lambda s: hist.point_in_time_join(tx, history, strategy=s),
                  lambda s: asof_rate_join(tx, rates, strategy=s)):
         assert Counter(join("salted").collect()) == Counter(join("broadcast").collect())
+
+
+def test_deduplicate_latest_agrees_with_latest_state(spark, small_dir):
+    users = jobs.staged_users(spark, small_dir).withColumn(
+        "effective_at", F.coalesce("updated_at", "created_at"))
+    order = [F.col("effective_at").desc_nulls_last(), F.col("extract_date").desc(),
+             F.col("kyc_level").desc_nulls_last(), F.col("created_at").desc_nulls_last()]
+    window_way = hist.deduplicate_latest(users, ["user_id"], order).select(
+        "user_id", "kyc_level", "created_at", F.col("effective_at").alias("updated_at"))
+    assert Counter(window_way.collect()) == Counter(jobs.latest_user_state(spark, small_dir).collect())
