@@ -414,3 +414,26 @@ KYC_TRANSITIONS_MONTHLY = _with("history") + f""", moves AS (
          row_number() OVER (PARTITION BY user_id ORDER BY valid_from) AS rn FROM history)
 SELECT {_month('valid_from')} AS month, from_level, kyc_level AS to_level, count(*) AS n_users
 FROM moves WHERE rn > 1 AND from_level IS DISTINCT FROM kyc_level GROUP BY 1, 2, 3"""
+
+
+def _key_checks(table: str, source: str, key: str) -> str:
+    return (f"SELECT 'not_null_{table}_{key}' AS check_name, 'error' AS severity, "
+            f"count(*) FILTER (WHERE {key} IS NULL) AS failures FROM {source}\n"
+            f"UNION ALL SELECT 'unique_{table}_{key}', 'warn', (SELECT count(*) FROM (SELECT {key} "
+            f"FROM {source} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))")
+
+
+QUALITY_REPORT = _with("fact", "stg_users") + f""", daily AS (
+  SELECT user_id, kyc_level_at_transaction, {_day('transaction_date')} AS day, count(*) AS n
+  FROM fact GROUP BY ALL),
+checks AS (
+{_key_checks('stg_users', 'stg_users', 'user_id')}
+UNION ALL {_key_checks('stg_transactions', 'stg_tx', 'transaction_id')}
+UNION ALL SELECT 'accepted_values_stg_transactions_status', 'error', (SELECT count(DISTINCT status)
+  FROM stg_tx WHERE status NOT IN ('completed', 'canceled', 'canceled_by_system'))
+UNION ALL {_key_checks('int_transactions_enriched', 'enriched', 'transaction_id')}
+UNION ALL {_key_checks('fact_transactions', 'fact', 'transaction_id')}
+UNION ALL {_key_checks('agg_transactions_daily', 'daily', 'user_id')})
+SELECT check_name, severity, CAST(failures AS BIGINT) AS failures, failures <> 0 AS should_warn,
+  failures <> 0 AS should_error, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS verdict
+FROM checks"""

@@ -48,28 +48,20 @@ def fact_of(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def declared_checks(staged_users: DataFrame, staged_tx: DataFrame, enriched: DataFrame,
                     fact: DataFrame, daily: DataFrame) -> list[quality.Check]:
-    """The eleven declared checks on the built tables, with their severities."""
+    """The eleven declared checks on the built tables, with their severities.
+
+    Keys must be present (error) and should be unique (warn); transaction
+    statuses must be accepted values (error).
+    """
     q = quality
-    return [
-        q.Check("not_null_stg_users_user_id", q.check_not_null(staged_users, "user_id"), "error"),
-        q.Check("unique_stg_users_user_id", q.check_unique(staged_users, "user_id"), "warn"),
-        q.Check("not_null_stg_transactions_transaction_id",
-                q.check_not_null(staged_tx, "transaction_id"), "error"),
-        q.Check("unique_stg_transactions_transaction_id",
-                q.check_unique(staged_tx, "transaction_id"), "warn"),
-        q.Check("accepted_values_stg_transactions_status",
-                q.check_accepted_values(staged_tx, "status", q.ACCEPTED_STATUSES), "error"),
-        q.Check("not_null_int_transactions_enriched_transaction_id",
-                q.check_not_null(enriched, "transaction_id"), "error"),
-        q.Check("unique_int_transactions_enriched_transaction_id",
-                q.check_unique(enriched, "transaction_id"), "warn"),
-        q.Check("not_null_fact_transactions_transaction_id",
-                q.check_not_null(fact, "transaction_id"), "error"),
-        q.Check("unique_fact_transactions_transaction_id",
-                q.check_unique(fact, "transaction_id"), "warn"),
-        q.Check("not_null_agg_transactions_daily_user_id", q.check_not_null(daily, "user_id"), "error"),
-        q.Check("unique_agg_transactions_daily_user_id", q.check_unique(daily, "user_id"), "warn"),
-    ]
+    checks = [*q.key_checks(staged_users, "user_id", "stg_users"),
+              *q.key_checks(staged_tx, "transaction_id", "stg_transactions")]
+    checks.append(q.Check("accepted_values_stg_transactions_status",
+                          q.check_accepted_values(staged_tx, "status", q.ACCEPTED_STATUSES), "error"))
+    checks += [*q.key_checks(enriched, "transaction_id", "int_transactions_enriched"),
+               *q.key_checks(fact, "transaction_id", "fact_transactions"),
+               *q.key_checks(daily, "user_id", "agg_transactions_daily")]
+    return checks
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=()) -> DataFrame:
