@@ -55,6 +55,9 @@ def small_side_join(facts: DataFrame, small: DataFrame, condition: Column, how:
     if strategy != "salted":
         raise ValueError(f"strategy must be 'auto', 'broadcast' or 'salted', not {strategy!r}")
     salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(buckets)).cast("int"))
-    replicated = small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    # The hint keeps Spark from broadcasting a side the size check ruled out, and
+    # hashes the small side per task instead of sorting the large one.
+    replicated = (small.withColumn("_salt_s", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+                  .hint("shuffle_hash"))
     joined = salted_facts.join(replicated, condition & (F.col("_salt") == F.col("_salt_s")), how)
     return joined.drop("_salt", "_salt_s")
