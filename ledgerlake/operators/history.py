@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import small_side_join
-from ledgerlake.schemas import S, TS
+from ledgerlake.schemas import TS
 
 HISTORY_COLUMNS = ["user_id", "kyc_level", "valid_from", "valid_to", "created_at"]
 
@@ -201,11 +201,3 @@ def current_level_join(facts: DataFrame, history: DataFrame, key: str = "user_id
     current = (history.where(F.col("valid_to").isNull())
                .select(F.col(key).alias("_c_key"), F.col("kyc_level").alias(alias)))
     return facts.join(current, F.col(key) == F.col("_c_key"), "left").drop("_c_key")
-
-
-def empty_history(spark) -> DataFrame:
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("user_id", S), T.StructField("kyc_level", S),
-                           T.StructField("valid_from", TS), T.StructField("valid_to", TS),
-                           T.StructField("created_at", TS)])
-    return spark.createDataFrame([], schema)
