@@ -26,7 +26,10 @@ def with_effective_time(staged_users: DataFrame) -> DataFrame:
 def deduplicate_latest(df: DataFrame, keys: list[str], order_by: list) -> DataFrame:
     """Keep the first row per key under ``order_by`` (a deterministic tie-break).
 
-    ``order_by`` should end in columns that make the order total.
+    ``order_by`` should end in columns that make the order total.  It ranks
+    each key's rows in one window partition, so use it where a key's rows are
+    bounded (a user's extract rows); where a key can be hot, a grouped max over
+    a struct (as in ``latest_state``) combines rows before the shuffle.
     """
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -104,9 +104,18 @@ def test_stream_daily_rollup_equals_batch_rollup(spark, odd_dir, static_inputs):
         stream = stream_table(spark, f"{root}/landing/*", schemas.RAW_TRANSACTIONS, 1)
         sj.stream_daily_volume(stream, history, intervals, f"{root}/changes", f"{root}/ck")
 
-    run_phases(drops, once)
-    got = sj.daily_rollup_from_changes(spark, f"{root}/changes")
-    assert Counter(got.collect()) == Counter(jobs.daily_volume(spark, odd_dir).collect())
+    drops[0]()
+    once()
+    # Fold the first phase into a base, then keep streaming on top of it.
+    assert sj.compact_daily_changes(spark, f"{root}/changes", f"{root}/base") >= 0
+    drops[1]()
+    once()
+    once()
+    want = Counter(jobs.daily_volume(spark, odd_dir).collect())
+    got = sj.daily_rollup_from_changes(spark, f"{root}/changes", f"{root}/base")
+    assert Counter(got.collect()) == want
+    sj.compact_daily_changes(spark, f"{root}/changes", f"{root}/base")
+    assert Counter(sj.daily_rollup_from_changes(spark, f"{root}/changes", f"{root}/base").collect()) == want
 
 
 def test_stream_quarantine_equals_batch(spark, odd_dir):
