@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import month_start
+from ledgerlake.functions import utc_day
 from ledgerlake.operators import marts, quality
 from ledgerlake.operators.history import scd2_from_changes
 from ledgerlake.operators.pricing import enrich_transactions
@@ -74,9 +74,14 @@ def write_parquet(df: DataFrame, path: str, partition_by=()) -> DataFrame:
 
 
 def store_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Store the fact partitioned by UTC month of the transaction, for period pruning."""
-    stored = write_parquet(fact.withColumn("fact_month", F.date_format(
-        month_start("transaction_date"), "yyyy-MM")), path, ["fact_month"])
+    """Store the fact partitioned by UTC month of the transaction, for period pruning.
+
+    Rows are sorted by month and time inside each task (no extra shuffle), so a
+    task writes one month folder at a time and every file covers a narrow time
+    range, which Parquet min/max statistics turn into skipped row groups.
+    """
+    keyed = fact.withColumn("fact_month", F.trunc(utc_day("transaction_date"), "month").cast("string"))
+    stored = write_parquet(keyed.sortWithinPartitions("fact_month", "transaction_date"), path, ["fact_month"])
     return stored.select(*marts.FACT_COLUMNS)
 
 
