@@ -196,7 +196,13 @@ class IncrementalRefresh:
         if not days:
             return
         day_set = [F.lit(d).cast("date") for d in days]
-        rows = (raw.where(F.col("txn_id").isNotNull())
+        # A plain range on landed_at reaches the Parquet scan, so row groups
+        # outside the chunk's days are skipped; the day test then picks the days.
+        first = F.lit(f"{min(days)} 00:00:00+00:00").cast("timestamp")
+        after = F.timestamp_micros(F.unix_micros(F.lit(f"{max(days)} 00:00:00+00:00").cast("timestamp"))
+                                   + F.lit(86_400_000_000))
+        rows = (raw.where(F.col("txn_id").isNotNull() & (F.col("landed_at") >= first)
+                          & (F.col("landed_at") < after))
                 .withColumn("batch_day", utc_day("landed_at"))
                 .where(F.col("batch_day").isin(*day_set))
                 .withColumn("_order", _order_key()))
