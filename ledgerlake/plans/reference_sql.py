@@ -437,3 +437,44 @@ UNION ALL {_key_checks('agg_transactions_daily', 'daily', 'user_id')})
 SELECT check_name, severity, CAST(failures AS BIGINT) AS failures, failures <> 0 AS should_warn,
   failures <> 0 AS should_error, CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS verdict
 FROM checks"""
+
+
+def _num(e: str) -> str:
+    return f"CASE WHEN regexp_matches({e}, {_NUM}) THEN CAST({e} AS DOUBLE) END"
+
+
+def _ms_ts(e: str) -> str:
+    return f"(make_timestamp(TRY_CAST({e} AS BIGINT) * 1000) AT TIME ZONE 'UTC')"
+
+
+DECODED_RATE_PAGES = f"""WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, start_time_ms ORDER BY attempt DESC) rn
+                 FROM rate_pages) WHERE rn = 1),
+good AS (SELECT symbol FROM last GROUP BY symbol HAVING bool_and(coalesce(http_status = 200, false))),
+el AS (SELECT symbol, requested_at, unnest(json_transform(body, '[["VARCHAR"]]')) AS e
+       FROM last WHERE symbol IN (SELECT symbol FROM good)),
+decoded AS (
+  SELECT symbol, requested_at, {_ms_ts('e[1]')} AS open_time, {_num('e[2]')} AS open,
+    {_num('e[3]')} AS high, {_num('e[4]')} AS low, {_num('e[5]')} AS close, {_num('e[6]')} AS volume,
+    {_ms_ts('e[7]')} AS close_time, {_num('e[8]')} AS quote_asset_volume,
+    TRY_CAST(e[9] AS BIGINT) AS num_trades, {_num('e[10]')} AS taker_buy_base,
+    {_num('e[11]')} AS taker_buy_quote
+  FROM el)
+SELECT * EXCLUDE (requested_at, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, open_time ORDER BY requested_at DESC) AS rn
+  FROM decoded) WHERE rn = 1"""
+
+COMBINED_CANDLES = f"""SELECT * FROM rate_candles
+UNION ALL BY NAME SELECT * FROM ({DECODED_RATE_PAGES})"""
+
+CANDLE_REFRESH_MERGE = f"""WITH fresh AS ({DECODED_RATE_PAGES}),
+old AS (
+  SELECT * EXCLUDE (ignore, rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, open_time ORDER BY close_time DESC NULLS LAST,
+      close DESC NULLS LAST, volume DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST,
+      low DESC NULLS LAST, quote_asset_volume DESC NULLS LAST, num_trades DESC NULLS LAST,
+      taker_buy_base DESC NULLS LAST, taker_buy_quote DESC NULLS LAST) AS rn
+    FROM rate_candles WHERE symbol IS NOT NULL) WHERE rn = 1)
+SELECT * FROM fresh
+UNION ALL SELECT * FROM old
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.symbol = old.symbol AND f.open_time = old.open_time)"""
