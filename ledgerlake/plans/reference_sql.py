@@ -478,3 +478,18 @@ old AS (
 SELECT * FROM fresh
 UNION ALL SELECT * FROM old
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.symbol = old.symbol AND f.open_time = old.open_time)"""
+
+# Round trips and loads return their input unchanged.
+RAW_TRANSACTIONS_BATCH_LOAD = "SELECT * FROM raw_transactions"
+RAW_USERS_BATCH_LOAD = "SELECT * FROM user_extracts"
+TRANSACTION_FILE_LANDING = RAW_TRANSACTIONS_BATCH_LOAD
+USER_FILE_LANDING = RAW_USERS_BATCH_LOAD
+EXTERNAL_RATES_TABLE = "SELECT * FROM rate_candles"
+CANDLES_CSV_EXPORT = EXTERNAL_RATES_TABLE
+RATE_BRONZE_COPY = EXTERNAL_RATES_TABLE
+
+# Streams end equal to the batch results over the same input.
+STREAM_ENRICHED_FACT = COMPLETED_FACT
+STREAM_DAILY_VOLUME = DAILY_VOLUME
+STREAM_TRANSACTION_QUARANTINE = TRANSACTION_QUARANTINE
+STREAM_KYC_HISTORY = KYC_HISTORY_SNAPSHOT
