@@ -134,3 +134,8 @@ def test_deduplicate_latest_agrees_with_latest_state(spark, small_dir):
     window_way = hist.deduplicate_latest(users, ["user_id"], order).select(
         "user_id", "kyc_level", "created_at", F.col("effective_at").alias("updated_at"))
     assert Counter(window_way.collect()) == Counter(jobs.latest_user_state(spark, small_dir).collect())
+
+
+def test_prices_are_never_stale_or_from_the_future(spark, base):
+    ages = jobs.price_staleness_report(spark, base).agg(F.min("max_age_seconds"), F.max("max_age_seconds")).first()
+    assert ages[0] >= 0 and ages[1] <= 24 * 3600
