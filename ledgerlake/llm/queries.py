@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import simhash
+from ledgerlake.llm import packing, simhash, token_files
+from ledgerlake.session import new_run_dir
+
+
+def _tokenizer(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +23,15 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies that it belongs to."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"))
     return groups.select("doc_id", simhash.fingerprint_hex(groups["fingerprint"]).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and list each document as the files hold it."""
+    manifest = token_files.write_token_files(_table(spark, folder, "documents"), new_run_dir(spark, "tokens"),
+                                             _tokenizer("byte_bpe_50k.json"), end_id=0)
+    return token_files.read_documents(spark, manifest)
