@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import packing, simhash, token_files
+from ledgerlake.llm import packing, quality, simhash, token_files
 from ledgerlake.session import new_run_dir
 
 
@@ -35,3 +35,10 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     manifest = token_files.write_token_files(_table(spark, folder, "documents"), new_run_dir(spark, "tokens"),
                                              _tokenizer("byte_bpe_50k.json"), end_id=0)
     return token_files.read_documents(spark, manifest)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and a verdict for every document, by base rules and by its distance from its language."""
+    return quality.score_quality(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "class_distance", "word_distance")
