@@ -8,56 +8,46 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# White space (blanks and line ends) with the word behind it.  Byte-level and
-# word-level vocabularies never join a word to the white space that follows it.
-PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-# Letters at the start of a piece, when an ASCII sign or digit or nothing follows.
-HEAD = re.compile(r"([ \n]*[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-@\[-`{-~].*)", re.DOTALL)
-# Other white space, whose runs could reach over a cut, and marks of special tokens.
-WHOLE = re.compile(r"[^\S \n]|<\|")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+# A word or a run of signs and digits, with the white space before it and, for a
+# word, an apostrophe.  Vocabularies that split texts into words always cut here.
+PIECE = re.compile(rf"[ \n]*'?[{LETTERS}]+|[ \n]*[^{LETTERS} \n]+|[ \n]+")
+# What could tie neighbouring pieces together: characters of other scripts, other white
+# space, letters and digits among the signs, special tokens, "'s" behind a digit, and a
+# capital that becomes two characters in lower case.
+TIED = re.compile(r"[^\n -~¡-©«-±´¶-¸»¿-įı-ɏ‐-‧‰-›€]|<\||[0-9]'")
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts as a tokenizer file does, remembering the ids of up to ``max_words`` words.
 
-    The result equals encoding the whole text at once: a text that holds anything which
-    could tie neighbouring words together is passed to the tokenizer undivided.  When the
-    memory is full it starts anew, so it stays bounded however many words a corpus has.
+    The result equals encoding the whole text at once: a text in which neighbouring words
+    could be tied together is passed to the tokenizer undivided.  When the memory is full
+    it starts anew, so it stays bounded however many words a corpus has.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 1_500_000):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; nothing for null."""
         if not text:
             return b""
-        if WHOLE.search(text):
+        if TIED.search(text):
             return self._ids(text)
-        known, pieces = self.known, PIECE.findall(text)
-        try:
-            return b"".join([known[piece] for piece in pieces])
-        except KeyError:
-            self._learn({piece for piece in pieces if piece not in known})
-            return b"".join([known[piece] if piece in known else self._ids(piece) for piece in pieces])
+        if len(self) > self.max_words:
+            self.clear()
+        return b"".join(map(self.__getitem__, PIECE.findall(text)))
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = self._ids(piece)
+        return ids
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        known = self.known
-        if len(known) + 3 * len(pieces) > self.max_words:
-            known.clear()
-        parts = {piece: found.groups() if (found := HEAD.fullmatch(piece)) else (piece,) for piece in pieces}
-        missing = list({part for split in parts.values() for part in split if part not in known})
-        for part, encoded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            known[part] = np.array(encoded.ids, "<u4").tobytes()
-        for piece, split in parts.items():
-            if len(split) > 1:
-                known[piece] = b"".join([known[part] for part in split])
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
