@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.llm import packing, quality, simhash, token_files
+from ledgerlake.llm import html_text, mixing, packing, quality, simhash, token_files, url_filter
+from ledgerlake.llm.url_filter import Rule
 from ledgerlake.session import new_run_dir
 
+#: Which hosts and paths are blocked or allowed whatever links to them.
+URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
+             Rule("allow", "org", "/fr/")]
+
+#: Weights of the sources in code point order, repeating.
+SOURCE_WEIGHTS = (3, 1, 2)
+
 
 def _tokenizer(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -42,3 +50,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "class_distance", "word_distance")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by rules for its url or by how its host is linked."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half times the corpus."""
+    mix, sources = mixing.mix_sources(_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    targets = spark.createDataFrame(sources, "name string, source_size long, target double")
+    return (mix.join(F.broadcast(targets), F.get("sources", F.lit(0)).eqNullSafe(F.col("name")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")))
