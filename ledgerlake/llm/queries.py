@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.llm import html_text, mixing, packing, quality, simhash, token_files, url_filter
+from ledgerlake.llm import html_text, mixing, packing, quality, simhash, token_files, toxicity, url_filter
 from ledgerlake.llm.url_filter import Rule
 from ledgerlake.session import new_run_dir
 
@@ -68,3 +68,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     targets = spark.createDataFrame(sources, "name string, source_size long, target double")
     return (mix.join(F.broadcast(targets), F.get("sources", F.lit(0)).eqNullSafe(F.col("name")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four fifths of the ids."""
+    docs = _table(spark, folder, "documents").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False)))
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where("doc_id is not null and not held_out").join(labels, "doc_id"))
+    return (toxicity.score_toxicity(docs, model)
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
