@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.llm import html_text, mixing, packing, quality, simhash, token_files, toxicity, url_filter
+from ledgerlake.llm import html_text, mixing, packing, passages, quality, simhash, token_files, toxicity, url_filter
 from ledgerlake.llm.url_filter import Rule
 from ledgerlake.session import new_run_dir
 
@@ -78,3 +78,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.where("doc_id is not null and not held_out").join(labels, "doc_id"))
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each passage lies that several documents share, and which document keeps it."""
+    return passages.repeated_passages(_table(spark, folder, "documents")).drop("row_key")
