@@ -18,7 +18,7 @@ URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("b
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -35,13 +35,13 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
 
 
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and list each document as the files hold it."""
     manifest = token_files.write_token_files(_table(spark, folder, "documents"), new_run_dir(spark, "tokens"),
-                                             _tokenizer("byte_bpe_50k.json"), end_id=0)
+                                             tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return token_files.read_documents(spark, manifest)
 
 
