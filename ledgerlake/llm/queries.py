@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.llm import html_text, mixing, packing, passages, quality, simhash, token_files, toxicity, url_filter
+from ledgerlake.llm import html_text, mixing, packing, passages, quality, simhash, token_files, toxicity, url_filter, vectors
 from ledgerlake.llm.url_filter import Rule
 from ledgerlake.session import new_run_dir
 
@@ -83,3 +83,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Where each passage lies that several documents share, and which document keeps it."""
     return passages.repeated_passages(_table(spark, folder, "documents")).drop("row_key")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near duplicates each embedding has, and the group that it belongs to."""
+    return vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"))
