@@ -31,13 +31,12 @@ def url_path(url: Column) -> Column:
 
 
 def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
-    """The longest rule that fits: its text, its verdict, and if it is for whole hosts; else null."""
-    found = F.lit(None).cast("struct<rule:string,verdict:string,whole:boolean>")
+    """The longest rule that fits, as a struct of its text and its verdict; null if none does."""
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"),
-                                      F.lit(rule.verdict).alias("verdict"),
-                                      F.lit(rule.path == "/").alias("whole"))).otherwise(found)
+                                      F.lit(rule.verdict).alias("verdict"))).otherwise(found)
     return found
 
 
@@ -48,8 +47,8 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
 
     The longest fitting rule decides.  Where none fits, the host decides: it is blocked
     if its distrust exceeds its trust by more than ``threshold``.  Trust is a PageRank that
-    starts at hosts in the share of their pages that rules allow and follows links; distrust
-    starts in the share that rules for whole hosts block and follows links backwards, to
+    starts at hosts that rules allow, or in the share of their pages that rules allow, and
+    follows links; distrust starts at hosts that rules block and follows links backwards, to
     those who link there.  A host that neither reaches is allowed.
 
     Returns one row per page: the id, ``host``, ``path``, ``rule`` (null if none fits),
@@ -59,10 +58,13 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
     parts = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
                          url_path(F.col(url_col)).alias("path"), F.col(html_col).alias("html"))
     judged = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    hosts = stored(judged.groupBy("host").agg(
-        F.avg(F.when(F.col("match.verdict") == "allow", 1.0).otherwise(0.0)).alias("allowed"),
-        F.avg(F.when((F.col("match.verdict") == "block") & F.col("match.whole"), 1.0).otherwise(0.0)).alias("blocked")))
     links = stored(host_links(parts))
+    seen = judged.groupBy("host").agg(F.avg(F.when(F.col("match.verdict") == "allow", 1.0).otherwise(0.0)).alias("allowed"))
+    # Blocked hosts are mostly known only from links to them.
+    by_name = matching_rule(F.col("host"), F.lit("/"), [rule for rule in rules if rule.path == "/"])["verdict"]
+    hosts = stored(seen.join(links.select(F.col("target").alias("host")).distinct(), "host", "full").select(
+        "host", F.when(by_name == "allow", 1.0).otherwise(F.coalesce("allowed", F.lit(0.0))).alias("allowed"),
+        F.when(by_name == "block", 1.0).otherwise(0.0).alias("blocked")))
     trust = propagate(hosts.select("host", F.col("allowed").alias("seed")), links, damping, max_rounds)
     backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n_links")
     distrust = propagate(hosts.select("host", F.col("blocked").alias("seed")), backwards, damping, max_rounds)
