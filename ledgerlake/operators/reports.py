@@ -141,9 +141,9 @@ def price_staleness_report(priced: DataFrame) -> DataFrame:
 
 
 def kyc_transitions_monthly(history: DataFrame) -> DataFrame:
-    """Level changes per month: each (from level, to level) move between consecutive versions.
+    """Users per month who moved from one level to another, each counted once a month and move.
 
-    A version that repeats its predecessor's level is not a move.  The month
+    A move lies between consecutive versions; a version that repeats its predecessor's level is not a move.  The month
     is that of the new version's start.  Versions per user are few, so the
     per-user window is small.
     """
@@ -153,4 +153,4 @@ def kyc_transitions_monthly(history: DataFrame) -> DataFrame:
              .where(~F.col("first") & ~F.col("from_level").eqNullSafe(F.col("kyc_level"))))
     return (moves.groupBy(month_start("valid_from").alias("month"), "from_level",
                           F.col("kyc_level").alias("to_level"))
-            .agg(F.count(F.lit(1)).alias("n_users")))
+            .agg(F.count_distinct("user_id").alias("n_users")))

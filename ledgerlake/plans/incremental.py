@@ -15,9 +15,10 @@ Storage is merge-on-read, so a day's work is proportional to that day's rows:
 * ``base/D`` is a compaction: the current row per id after day D.  It is
   written every ``compact_every`` days, so a day reads one base and a short
   log instead of every day's folder.
-* ``done/`` lists finished days, written after a chunk's rollup changes; a
-  restart resumes at the first landing day not listed, and reruns a
-  half-finished chunk whole (every write of a day replaces that day's folder).
+* ``done/`` lists finished days with the number of rows each had, written after
+  a chunk's rollup changes.  A run resumes at the first landing day that is not
+  listed or has gained rows since, and processes all days from there again
+  (every write of a day replaces that day's folder).
 
 A row replaces the stored row of its id when it landed later or at the same
 instant; among rows of one id landed at the same instant the greatest by
@@ -28,6 +29,7 @@ deterministic.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -90,7 +92,7 @@ class IncrementalRefresh:
     compact_every: int = 92
 
     def __post_init__(self):
-        self._done: list = self._finished_days()
+        self._marks: dict = self._finished_days()
         self._base_day = self._latest_base()
         # The static sides are sized once; every day's batch reuses the choice.
         self._history_join = choose_strategy(self.history, BROADCAST_HISTORY_ROWS)
@@ -114,25 +116,34 @@ class IncrementalRefresh:
                 return False
             raise
 
-    def _finished_days(self) -> list:
-        if not self._exists(f"{self.state_dir}/done"):
-            return []
-        days = self.spark.read.parquet(f"{self.state_dir}/done").select("day").distinct().collect()
-        return sorted(r[0] for r in days)
+    @property
+    def _done(self) -> list:
+        return sorted(self._marks)
 
-    def _mark_done(self, days: list) -> None:
-        """Record finished days (one small file per chunk, rewritten on a rerun)."""
-        (self.spark.createDataFrame([(d,) for d in days], "day date").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.state_dir}/done/first={days[0]}"))
+    def _finished_days(self) -> dict:
+        """Finished days, each with its newest mark: when it was processed and its rows then."""
+        if not self._exists(f"{self.state_dir}/done"):
+            return {}
+        marks = (self.spark.read.parquet(f"{self.state_dir}/done").groupBy("day")
+                 .agg(F.max(F.struct("run", "n_rows")).alias("m")).select("day", "m.*").collect())
+        return {m.day: (m.run, m.n_rows) for m in marks if m.n_rows is not None}
+
+    def _mark(self, counts: dict) -> dict:
+        """Record days with their rows, or as open again (None), in one small file."""
+        run = time.time_ns()
+        (self.spark.createDataFrame([(d, run, n) for d, n in counts.items()], "day date, run long, n_rows long")
+         .coalesce(1).write.parquet(f"{self.state_dir}/done/mark={run}"))
+        return {d: (run, n) for d, n in counts.items()}
 
     def _latest_base(self):
+        """The newest compaction made since its day was last processed."""
         if not self._exists(f"{self.state_dir}/base"):
             return None
-        days = [d for d in self.spark.read.parquet(f"{self.state_dir}/base").select("base_day")
-                .distinct().collect()]
-        done = set(self._done)
-        usable = sorted(r[0] for r in days if r[0] in done)
-        return usable[-1] if usable else None
+        bases = self.spark.read.parquet(f"{self.state_dir}/base").select("base_day", "base_run").distinct().collect()
+        return max((b.base_day for b in bases if self._marks.get(b.base_day, (None,))[0] == b.base_run), default=None)
+
+    def _base_path(self, day) -> str:
+        return f"{self.state_dir}/base/base_day={day}/base_run={self._marks[day][0]}"
 
     def _state_frames(self, before_day=None) -> DataFrame | None:
         """Base plus the log days after it (and before ``before_day``), as one frame."""
@@ -140,7 +151,7 @@ class IncrementalRefresh:
                 and (before_day is None or d < before_day)]
         parts = []
         if self._base_day is not None and (before_day is None or self._base_day < before_day):
-            parts.append(self.spark.read.parquet(f"{self.state_dir}/base/base_day={self._base_day}"))
+            parts.append(self.spark.read.parquet(self._base_path(self._base_day)))
         if days:
             parts.append(self._read_log(days).drop("batch_day"))
         if not parts:
@@ -173,7 +184,7 @@ class IncrementalRefresh:
         whose count fell to zero is gone, and a total is NULL while no priced
         row remains in it.
         """
-        log = self.spark.read.parquet(self.rollup_log)
+        log = self.spark.read.parquet(self.rollup_log).where(F.col("batch_day").isin(self._done))
         keys = ["period_start", "user_id", "kyc_level_at_transaction"]
         summed = (log.where(F.col("grain") == grain).groupBy(*keys)
                   .agg(F.sum("n").alias("num_transactions"), F.sum("usd").alias("usd"),
@@ -183,7 +194,7 @@ class IncrementalRefresh:
                         F.col("num_transactions").cast("bigint").alias("num_transactions"),
                         F.when(F.col("n_priced") > 0, F.col("usd")).cast(TOTAL).alias("total_amount_usd")))
 
-    def process_days(self, raw: DataFrame, days: list) -> None:
+    def process_days(self, raw: DataFrame, days: list, counts: dict | None = None) -> None:
         """Upsert the rows landed on each of ``days`` (consecutive pending days), day by day.
 
         Every day stays its own batch: it gets its own log folder, its own
@@ -195,6 +206,7 @@ class IncrementalRefresh:
         """
         if not days:
             return
+        counts = counts or self._landed(raw)
         day_set = [F.lit(d).cast("date") for d in days]
         # A plain range on landed_at reaches the Parquet scan, so row groups
         # outside the chunk's days are skipped; the day test then picks the days.
@@ -238,8 +250,7 @@ class IncrementalRefresh:
                                    F.sum("n_priced").alias("n_priced"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_day").parquet(self.rollup_log))
-        self._mark_done(days)
-        self._done.extend(days)
+        self._marks |= self._mark({d: counts.get(d, 0) for d in days})
         since_base = [d for d in self._done if self._base_day is None or d > self._base_day]
         if len(since_base) >= self.compact_every:
             self._compact(days[-1])
@@ -250,7 +261,7 @@ class IncrementalRefresh:
                 .parquet(*paths))
 
     def _compact(self, day) -> None:
-        self.current_rows().write.mode("overwrite").parquet(f"{self.state_dir}/base/base_day={day}")
+        self.current_rows().write.mode("overwrite").parquet(self._base_path(day))
         self._base_day = day
 
     def _enrich(self, winners: DataFrame) -> DataFrame:
@@ -261,11 +272,21 @@ class IncrementalRefresh:
                 .withColumnRenamed("destination_currency", "currency")
                 .select(*marts.FACT_COLUMNS, "_order", "batch_day"))
 
-    def pending_days(self, raw: DataFrame) -> list:
-        """Landing days not yet finished, oldest first (a short list of dates)."""
-        days = [r[0] for r in raw.select(utc_day("landed_at").alias("d")).distinct().orderBy("d").collect()]
-        done = set(self._done)
-        return [d for d in days if d is not None and d not in done]
+    @staticmethod
+    def _landed(raw: DataFrame) -> dict:
+        """Rows per landing day (a short list); reads one column."""
+        rows = raw.groupBy(utc_day("landed_at").alias("day")).count().where("day is not null").collect()
+        return {r["day"]: r["count"] for r in rows}
+
+    def pending_days(self, raw: DataFrame, counts: dict | None = None) -> list:
+        """Landing days to process, oldest first.
+
+        These are all days from the first that was never processed or has gained rows since:
+        what later days replaced depends on it.
+        """
+        counts = self._landed(raw) if counts is None else counts
+        changed = [d for d, n in counts.items() if self._marks.get(d, (None, None))[1] != n]
+        return sorted(d for d in counts if changed and d >= min(changed))
 
     def run(self, raw: DataFrame, max_days: int | None = None, days_per_job: int = 92) -> int:
         """Process pending landing days in order; returns how many were processed.
@@ -273,9 +294,15 @@ class IncrementalRefresh:
         A daily schedule finds one pending day; a backlog is worked through
         ``days_per_job`` days per Spark job, each day still its own batch.
         """
-        days = self.pending_days(raw)
+        counts = self._landed(raw)
+        days = self.pending_days(raw, counts)
+        again = [d for d in self._done if days and d >= days[0]]
+        if again:  # until they are processed again, they and their compactions do not count
+            self._mark(dict.fromkeys(again))
+            self._marks = {d: m for d, m in self._marks.items() if d < days[0]}
+            self._base_day = self._latest_base()
         if max_days is not None:
             days = days[:max_days]
         for i in range(0, len(days), days_per_job):
-            self.process_days(raw, days[i:i + days_per_job])
+            self.process_days(raw, days[i:i + days_per_job], counts)
         return len(days)

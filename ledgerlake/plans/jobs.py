@@ -5,6 +5,8 @@ write them below the session's shared folder (``spark.checkpoint.dir``)."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -539,5 +541,6 @@ def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
     try:
         result = warehouse_build_from_dir(spark, base_dir)
     except quality.QualityError as failed:
+        logging.getLogger(__name__).warning("the warehouse run failed its checks: %s", failed)
         result = failed.result
     return result.fact

@@ -412,7 +412,7 @@ FROM priced WHERE rate_close_time IS NOT NULL GROUP BY 1, 2"""
 KYC_TRANSITIONS_MONTHLY = _with("history") + f""", moves AS (
   SELECT *, lag(kyc_level) OVER (PARTITION BY user_id ORDER BY valid_from) AS from_level,
          row_number() OVER (PARTITION BY user_id ORDER BY valid_from) AS rn FROM history)
-SELECT {_month('valid_from')} AS month, from_level, kyc_level AS to_level, count(*) AS n_users
+SELECT {_month('valid_from')} AS month, from_level, kyc_level AS to_level, count(DISTINCT user_id) AS n_users
 FROM moves WHERE rn > 1 AND from_level IS DISTINCT FROM kyc_level GROUP BY 1, 2, 3"""
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators import history as hist
-from ledgerlake.operators import marts, quality
+from ledgerlake.operators import marts, quality, reports
 from ledgerlake.operators.pricing import enrich_transactions, same_day_rate_join
 from ledgerlake.operators.staging import stage_rates, stage_transactions, stage_users
+from ledgerlake.plans import jobs
 
 
 def ts(month, day, h=0, m=0, s=0):
@@ -124,3 +125,18 @@ def test_same_day_join_fans_out(txs, candles):
     assert base.count() == 13
     literal = same_day_rate_join(txs.where(F.col("status") == "completed"), candles, match="symbol")
     assert literal.count() == 7 and literal.where(F.col("close_rate_to_usd").isNotNull()).count() == 0
+
+
+def test_transitions_count_a_user_once_per_month_and_move(spark):
+    # Made-up history: one user moves from L0 to L1 twice in March, another once.
+    rows = [("u1", "L0", "2024-03-01"), ("u1", "L1", "2024-03-05"), ("u1", "L0", "2024-03-09"), ("u1", "L1", "2024-03-12"),
+            ("u2", "L0", "2024-02-01"), ("u2", "L1", "2024-03-02"), ("u2", "L1", "2024-03-03")]
+    history = (spark.createDataFrame(rows, "user_id string, kyc_level string, valid_from string")
+               .withColumn("valid_from", F.to_timestamp("valid_from")))
+    got = {(r.from_level, r.to_level): r.n_users for r in reports.kyc_transitions_monthly(history).collect()}
+    assert got == {("L0", "L1"): 2, ("L1", "L0"): 1}
+
+
+def test_failed_checks_raise_from_the_warehouse_run(spark, small_dir):
+    with pytest.raises(quality.QualityError):
+        jobs.warehouse_build_from_dir(spark, small_dir)

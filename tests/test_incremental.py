@@ -39,6 +39,26 @@ def test_restart_resumes_and_matches_rebuild(spark, small_dir):
         assert Counter(got.collect()) == Counter(want.select(*got.columns).collect()), grain
 
 
+def test_rows_that_land_later_on_a_processed_day_are_kept(spark, small_dir):
+    state = f"{shared_root(spark)}/tests/incremental/{uuid.uuid4().hex}"
+    history = jobs.write_parquet(jobs._history(spark, small_dir), f"{state}/h")
+    intervals = jobs.write_parquet(rate_intervals(jobs._staged_rates(spark, small_dir)), f"{state}/iv")
+    raw = tables.raw_transactions(spark, small_dir).where("landed_at < '2024-01-12'")
+    noon = "landed_at < '2024-01-10 12:00:00'"
+    stages = [raw.where(f"{noon} and not (landed_at between '2024-01-05 06:00:00' and '2024-01-05 18:00:00')"),
+              raw.where("landed_at < '2024-01-11'"),  # the rest of the day, and of an older one
+              raw]
+    for stage in stages:  # each in a new process
+        refresh = IncrementalRefresh(spark, state, history, intervals, compact_every=3)
+        assert refresh.run(stage, days_per_job=4) > 0
+    assert refresh.pending_days(raw) == []
+    once = IncrementalRefresh(spark, f"{state}/once", history, intervals)
+    once.run(raw)
+    assert Counter(refresh.current_fact().collect()) == Counter(once.current_fact().collect())
+    for grain in ("day", "month", "quarter"):
+        assert Counter(refresh.current_rollup(grain).collect()) == Counter(once.current_rollup(grain).collect()), grain
+
+
 def test_high_water_mark_keeps_only_strictly_later_rows(spark):
     # Made-up target and source times.
     target = spark.createDataFrame([("a", "2024-01-02 00:00:00")], "id string, created_at string") \

@@ -1,5 +1,6 @@
 """Streams over file drops: restart without repeats or loss, equal to the batch jobs."""
 
+import json
 import uuid
 from collections import Counter
 
@@ -12,6 +13,7 @@ from ledgerlake.plans import jobs
 from ledgerlake.session import shared_root
 from ledgerlake.sources import tables
 from ledgerlake.streaming import jobs as sj
+from ledgerlake.streaming import landing
 from ledgerlake.streaming.landing import append_available, rescue_unexpected, stream_csv, stream_table
 
 CUT = "2024-12-01 00:00:00+00:00"
@@ -61,6 +63,20 @@ def test_csv_landing_keeps_every_row_once(spark, odd_dir):
     assert Counter(bronze.collect()) == Counter(raw.collect())
 
 
+def test_rescue_loses_no_text(spark):
+    # Made-up rows that do not fit, with rescue text of several forms.
+    earlier = ["not json", '{"b": "old", "c": {"d": [1]}}', None]
+    schema = schemas.T.StructType([schemas.T.StructField("b", schemas.T.DateType()),
+                                   schemas.T.StructField("rescued_data", schemas.T.StringType())])
+    rows = spark.createDataFrame([("bad date", text, None) for text in earlier], "b string, rescued_data string, _corrupt string")
+    rows = rows.withColumnRenamed("_corrupt", landing.CORRUPT)
+    found = [json.loads(r.rescued_data) for r in rescue_unexpected(rows, schema).collect()]
+    assert [f["b"] for f in found] == ["bad date"] * 3
+    assert [f.get("_rescued") for f in found] == earlier
+    users = rescue_unexpected(rows.drop("rescued_data"), schemas.T.StructType(schema.fields[:1])).collect()
+    assert all(r.b is None and "bad date" in r.rescued_data for r in users)
+
+
 def test_rescue_keeps_values_that_do_not_fit(spark):
     # Made-up landing rows: a bad timestamp and a row with an extra field.
     root = fresh(spark, "rescue")
