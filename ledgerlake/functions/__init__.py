@@ -2,11 +2,11 @@
 
 from ledgerlake.functions.text import clean_code, clean_level, parse_amount, strip_ws
 from ledgerlake.functions.timecols import (
-    day_end_instant, hour_ceil, hour_floor, month_start, quarter_start, seconds_between,
+    hour_ceil, hour_floor, month_start, quarter_start, seconds_between,
     utc_day, day_start,
 )
 
 __all__ = [
-    "clean_code", "clean_level", "parse_amount", "strip_ws", "day_end_instant", "hour_ceil",
+    "clean_code", "clean_level", "parse_amount", "strip_ws", "hour_ceil",
     "hour_floor", "month_start", "quarter_start", "seconds_between", "utc_day", "day_start",
 ]

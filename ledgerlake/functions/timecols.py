@@ -60,12 +60,6 @@ def quarter_start(c) -> Column:
     return _date_start(F.trunc(utc_day(c), "quarter"))
 
 
-def day_end_instant(d) -> Column:
-    """23:59:59.999999 UTC of a date."""
-    return F.timestamp_micros(
-        (F.unix_date(_col(d)).cast("bigint") + 1) * F.lit(MICROS_PER_DAY) - 1)
-
-
 def seconds_between(later, earlier) -> Column:
     """Whole seconds from ``earlier`` to ``later``, rounded down."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

@@ -35,8 +35,3 @@ def latest_per_key(rows: DataFrame, key, order: list[str]) -> DataFrame:
     return (nonnull.groupBy(*keys).agg(best.alias("_b"))
             .select(*keys, *[F.col(f"_b.{c}").alias(c) for c in order + others])
             .select(*rows.columns))
-
-
-def upsert(existing: DataFrame, batch: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Next state of a keyed table: per key, the greatest row of the old state and the batch."""
-    return latest_per_key(existing.unionByName(batch), key, order)

@@ -16,17 +16,8 @@ SALT_BUCKETS = 16
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (stops counting past the bound)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
-
-    The count is checked, not guessed, so a side that grows past the bound
-    falls back to a shuffled join instead of exhausting executor memory.
-    """
-    return F.broadcast(df) if fits(df, max_rows) else df
+    """Whether ``df`` has at most ``max_rows`` rows (only counts reach the driver)."""
+    return df.count() <= max_rows
 
 
 def choose_strategy(small: DataFrame, max_rows: int) -> str:

@@ -9,7 +9,6 @@ same shape as the stored ``rate_pages`` table, and decoding works from it.
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
@@ -206,12 +205,10 @@ def fetch_rate_pages(pages: DataFrame, fetch_page: FetchPage, parallelism: int =
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for r in pdf.itertuples(index=False):
-                rows.extend(_fetch_with_retries(fetch_page, r.symbol, int(r.page_start_ms),
-                                                int(r.page_end_ms), limit, sleep, max_attempts))
+                yield _log_frame(_fetch_with_retries(fetch_page, r.symbol, int(r.page_start_ms),
+                                                     int(r.page_end_ms), limit, sleep, max_attempts))
                 sleep(pause_s)
-            yield _log_frame(rows)
 
     ship_code(pages.sparkSession, "ledgerlake", fetch_page.__class__.__module__
               if not callable(getattr(fetch_page, "__code__", None)) else fetch_page.__module__)
@@ -219,48 +216,6 @@ def fetch_rate_pages(pages: DataFrame, fetch_page: FetchPage, parallelism: int =
     return spread.mapInPandas(run, schemas.RATE_PAGES)
 
 
-def fetch_with_cursor(pairs: DataFrame, time_range: DataFrame, fetch_page: FetchPage,
-                      parallelism: int = 4, sleep: Callable[[float], None] = time.sleep,
-                      max_attempts: int = MAX_ATTEMPTS, limit: int = PAGE_LIMIT,
-                      pause_s: float = PAGE_PAUSE_S) -> DataFrame:
-    """Fetch each pair page by page with a moving cursor.
-
-    The cursor starts at the range start and moves to the last returned open
-    plus one hour; a pair stops on an empty page, a failed page, no progress,
-    or a cursor past the range end.  Returns the fetch log like ``rate_pages``.
-    """
-    start = time_range.select("start_ms").scalar()
-    end = time_range.select("end_ms").scalar()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for r in pdf.itertuples(index=False):
-                cursor, stop = int(r.start_ms), int(r.end_ms)
-                while cursor <= stop:
-                    attempts = _fetch_with_retries(fetch_page, r.symbol, cursor, stop, limit, sleep,
-                                                   max_attempts)
-                    rows.extend(attempts)
-                    sleep(pause_s)
-                    last = attempts[-1]
-                    if last["http_status"] != 200:
-                        break
-                    candles = json.loads(last["body"] or "[]")
-                    if not candles:
-                        break
-                    nxt = int(candles[-1][0]) + MS_PER_HOUR
-                    if nxt <= cursor:
-                        break
-                    cursor = nxt
-            yield _log_frame(rows)
-
-    ship_code(pairs.sparkSession, "ledgerlake", fetch_page.__class__.__module__
-              if not callable(getattr(fetch_page, "__code__", None)) else fetch_page.__module__)
-    spread = (pairs.select("symbol", start.alias("start_ms"), end.alias("end_ms"))
-              .repartition(parallelism, "symbol"))
-    return spread.mapInPandas(run, schemas.RATE_PAGES)
-
-
 def _log_frame(rows: list[dict]) -> pd.DataFrame:
     cols = [f.name for f in schemas.RATE_PAGES.fields]
     pdf = pd.DataFrame(rows, columns=cols)

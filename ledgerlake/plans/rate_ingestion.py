@@ -22,27 +22,21 @@ class RateIngestionResult:
 
 
 def run_rate_ingestion(raw_tx: DataFrame, fetch_page: rates.FetchPage, out_dir: str,
-                       table_name: str = "combine_raw_rates", paging: str = "planned",
+                       table_name: str = "combine_raw_rates",
                        parallelism: int = 4, sleep=time.sleep, pause_s: float = rates.PAGE_PAUSE_S,
                        lookback_hours: int = 1) -> RateIngestionResult:
     """Fetch, store and decode candles for every pair the transactions need.
 
-    ``paging="planned"`` splits each pair's range into fixed pages up front
-    (pages are independent, so they spread over tasks); ``paging="cursor"``
-    walks each pair with a cursor.  The raw fetch log is stored before
+    Each pair's range is split into fixed pages up front, so that pages spread
+    over tasks.  The raw fetch log is stored before
     decoding, so a decoding change never needs a refetch; failed pairs are
     reported and skipped whole.  The candles are stored as a table bound to
     ``out_dir/rates``.
     """
     pairs = rates.trading_pairs(raw_tx)
     span = rates.hourly_time_range(raw_tx, lookback_hours=lookback_hours)
-    if paging == "planned":
-        log = rates.fetch_rate_pages(rates.split_rate_pages(pairs, span), fetch_page, parallelism,
-                                     sleep=sleep, pause_s=pause_s)
-    elif paging == "cursor":
-        log = rates.fetch_with_cursor(pairs, span, fetch_page, parallelism, sleep=sleep, pause_s=pause_s)
-    else:
-        raise ValueError(f"paging must be 'planned' or 'cursor', not {paging!r}")
+    log = rates.fetch_rate_pages(rates.split_rate_pages(pairs, span), fetch_page, parallelism,
+                                 sleep=sleep, pause_s=pause_s)
     stored_log = write_parquet(log, f"{out_dir}/fetch_log")
     outcomes = rates.fetch_outcomes(stored_log)
     failures = write_parquet(outcomes.where(~F.col("pair_ok")).select(*rates.OUTCOME_COLUMNS),

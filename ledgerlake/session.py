@@ -68,10 +68,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ledgerlake/{name}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
@@ -84,7 +80,7 @@ def ship_code(spark: SparkSession, *modules) -> None:
 
     Only Python that runs inside tasks (the rate fetch) needs this; a cluster
     that installs the package on its executors can skip it.  Each package is
-    zipped once per session into the shared folder.
+    zipped once per session on the driver, which serves it to the executors.
     """
     import importlib
     import zipfile
@@ -100,9 +96,8 @@ def ship_code(spark: SparkSession, *modules) -> None:
         root_mod = importlib.import_module(name)
         pkg_dir = os.path.dirname(root_mod.__file__)
         parent = os.path.dirname(pkg_dir)
-        target = f"{shared_root(spark)}/ledgerlake/code/{uuid.uuid4().hex}/{name}.zip"
-        os.makedirs(os.path.dirname(local_path(target)), exist_ok=True)
-        with zipfile.ZipFile(local_path(target), "w") as zf:
+        target = os.path.join(tempfile.mkdtemp(prefix="ledgerlake-code-"), f"{name}.zip")
+        with zipfile.ZipFile(target, "w") as zf:
             for folder, _, files in os.walk(pkg_dir):
                 for f in files:
                     if f.endswith(".py"):

@@ -74,15 +74,3 @@ def test_fetch_retries_then_decodes_and_skips_failed_pairs(spark):
     assert [r.symbol for r in decoded] == ["BTCUSDT", "BTCUSDT"]
     assert decoded[0].close == 1.5 and decoded[1].close is None
 
-
-def test_cursor_paging_stops_on_empty_page(spark):
-    def exchange(symbol, start_ms, end_ms, limit):  # two candles, then nothing
-        rows = [candle(m) for m in (0, 3_600_000) if start_ms <= m <= end_ms][:1]
-        return 200, json.dumps(rows), None
-
-    pairs = spark.createDataFrame([("BTC", "BTCUSDT")], "currency string, symbol string")
-    rng = spark.createDataFrame([(0, 10 * 3_600_000)], "start_ms long, end_ms long")
-    log = rates.fetch_with_cursor(pairs, rng, exchange, parallelism=1, sleep=lambda s: None, pause_s=0)
-    starts = sorted(r.start_time_ms for r in log.collect())
-    assert starts == [0, 3_600_000, 7_200_000]
-    assert rates.decode_candles(rates.fetch_outcomes(log)).where(F.col("close").isNotNull()).count() == 2
