@@ -20,7 +20,7 @@ from ledgerlake.operators.staging import (STAGED_TRANSACTION_COLUMNS, stage_rate
                                           stage_users)
 from ledgerlake.plans.warehouse import (declared_checks, fact_of, silver_from_dir, store_fact,
                                         warehouse_build_from_dir, write_parquet)
-from ledgerlake.session import apply_recommended_conf, new_run_dir
+from ledgerlake.session import apply_recommended_conf, new_run_dir, table_dir
 from ledgerlake.sources import sinks, tables
 
 # Report parameters: the check time of freshness and duration reports, the
@@ -488,21 +488,21 @@ def external_rates_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw rates saved to a folder and registered as a table over it."""
     _ready(spark)
     return sinks.save_external_table(tables.rate_candles(spark, base_dir),
-                                     new_run_dir(spark, "combine_raw_rates"), "combine_raw_rates")
+                                     table_dir(spark, "combine_raw_rates"), "combine_raw_rates")
 
 
 def raw_transactions_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The transaction drop loaded into the named raw table (overwrite)."""
     _ready(spark)
     return sinks.save_table(tables.raw_transactions(spark, base_dir), "raw_transactions",
-                            path=new_run_dir(spark, "raw_transactions"))
+                            path=table_dir(spark, "raw_transactions"))
 
 
 def raw_users_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The user extracts loaded into the named raw table (overwrite)."""
     _ready(spark)
     return sinks.save_table(tables.user_extracts(spark, base_dir), "raw_users",
-                            path=new_run_dir(spark, "raw_users"))
+                            path=table_dir(spark, "raw_users"))
 
 
 def published_views(spark: SparkSession, base_dir: str) -> DataFrame:

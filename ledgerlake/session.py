@@ -68,6 +68,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ledgerlake/{name}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The one folder below the shared root that holds a named table; each load replaces it."""
+    return f"{shared_root(spark)}/ledgerlake/tables/{name}"
+
+
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

@@ -4,9 +4,11 @@ import datetime as dt
 import uuid
 from collections import Counter
 
+import pytest
+
 from ledgerlake import schemas
 from ledgerlake.plans import jobs
-from ledgerlake.session import shared_root
+from ledgerlake.session import shared_root, table_dir
 from ledgerlake.sources import sinks, tables
 
 
@@ -40,12 +42,16 @@ def test_external_table_sees_exactly_the_last_save(spark, small_dir):
     assert Counter(again.collect()) == Counter(candles.collect())
 
 
-def test_batch_load_twice_leaves_one_copy(spark, small_dir):
-    raw = tables.raw_transactions(spark, small_dir)
-    path = fresh(spark, "raw")
-    sinks.save_table(raw, "test_raw_transactions", path=path)
-    back = sinks.save_table(raw, "test_raw_transactions", path=path)
-    assert Counter(back.collect()) == Counter(raw.collect())
+@pytest.mark.parametrize("job,name,read", [
+    (jobs.raw_transactions_batch_load, "raw_transactions", tables.raw_transactions),
+    (jobs.raw_users_batch_load, "raw_users", tables.user_extracts),
+    (jobs.external_rates_table, "combine_raw_rates", tables.rate_candles)])
+def test_loading_twice_leaves_one_copy(spark, small_dir, job, name, read):
+    job(spark, small_dir)
+    want = Counter(read(spark, small_dir).collect())
+    assert Counter(job(spark, small_dir).collect()) == want
+    assert Counter(spark.table(name).collect()) == want
+    assert spark.read.parquet(table_dir(spark, name)).count() == sum(want.values())
 
 
 def test_published_views_reflect_staging(spark, small_dir):
