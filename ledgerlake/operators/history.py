@@ -198,9 +198,14 @@ def point_in_time_join(facts: DataFrame, history: DataFrame, key: str = "user_id
     return joined.drop("_h_key", "_h_from", "_h_to")
 
 
-def current_level_join(facts: DataFrame, history: DataFrame, key: str = "user_id",
+def current_level_join(facts: DataFrame, history: DataFrame, key: str = "user_id", ts: str = "created_at",
                        alias: str = "current_kyc_level") -> DataFrame:
-    """Add the level of each user's open version beside the facts."""
+    """Add the level of each user's open version beside the facts.
+
+    Joined like ``point_in_time_join``, so a user with many facts is spread over tasks.
+    """
     current = (history.where(F.col("valid_to").isNull())
                .select(F.col(key).alias("_c_key"), F.col("kyc_level").alias(alias)))
-    return facts.join(current, F.col(key) == F.col("_c_key"), "left").drop("_c_key")
+    joined = small_side_join(facts, current, F.col(key) == F.col("_c_key"), "left", F.col(ts),
+                             max_rows=BROADCAST_HISTORY_ROWS)
+    return joined.drop("_c_key")

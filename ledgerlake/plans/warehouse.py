@@ -76,12 +76,13 @@ def write_parquet(df: DataFrame, path: str, partition_by=()) -> DataFrame:
 def store_fact(fact: DataFrame, path: str) -> DataFrame:
     """Store the fact partitioned by UTC month of the transaction, for period pruning.
 
-    Rows are sorted by month and time inside each task (no extra shuffle), so a
-    task writes one month folder at a time and every file covers a narrow time
-    range, which Parquet min/max statistics turn into skipped row groups.
+    Rows are gathered by month first, so that files do not grow as tasks times
+    months; Spark splits large months and merges small ones.  Sorting by time
+    inside each task gives every file a narrow time range, which Parquet min/max
+    statistics turn into skipped row groups.
     """
     keyed = fact.withColumn("fact_month", F.trunc(utc_day("transaction_date"), "month").cast("string"))
-    stored = write_parquet(keyed.sortWithinPartitions("fact_month", "transaction_date"), path, ["fact_month"])
+    stored = write_parquet(keyed.hint("rebalance", "fact_month").sortWithinPartitions("fact_month", "transaction_date"), path, ["fact_month"])
     return stored.select(*marts.FACT_COLUMNS)
 
 
@@ -99,22 +100,22 @@ def run_warehouse(raw_tx: DataFrame, raw_users: DataFrame, raw_candles: DataFram
 
     Staged and enriched results are published as views (stg_users,
     stg_transactions, stg_rates, int_transactions_enriched).  The history, the
-    fact and the rollups are written under ``out_dir``; the rollups read the
-    stored fact, so it is computed once.  An error-severity failure raises
+    enriched transactions, the fact and the rollups are written under ``out_dir``,
+    and each reads the stored one before it, so nothing is computed twice.  An error-severity failure raises
     after the report is written.
     """
-    silver = build_silver(raw_tx, raw_users, raw_candles)
-    publish_view(silver.staged_users, "stg_users")
-    publish_view(silver.staged_tx, "stg_transactions")
-    publish_view(silver.staged_rates, "stg_rates")
-    history = write_parquet(silver.history, f"{out_dir}/kyc_history")
-    enriched = enrich_transactions(silver.staged_tx, history, silver.staged_rates)
+    staged_tx, staged_users, staged_rates = stage_transactions(raw_tx), stage_users(raw_users), stage_rates(raw_candles)
+    publish_view(staged_users, "stg_users")
+    publish_view(staged_tx, "stg_transactions")
+    publish_view(staged_rates, "stg_rates")
+    history = write_parquet(scd2_from_changes(staged_users), f"{out_dir}/kyc_history")
+    enriched = write_parquet(enrich_transactions(staged_tx, history, staged_rates), f"{out_dir}/int_transactions_enriched")
     publish_view(enriched, "int_transactions_enriched")
     fact = store_fact(marts.completed_fact(enriched), f"{out_dir}/fact_transactions")
     daily = write_parquet(marts.daily_volume(fact), f"{out_dir}/agg_transactions_daily")
     write_parquet(marts.monthly_volume(fact), f"{out_dir}/agg_transactions_monthly")
     write_parquet(marts.quarterly_volume(fact), f"{out_dir}/agg_transactions_quarterly")
-    checks = declared_checks(silver.staged_users, silver.staged_tx, enriched, fact, daily)
+    checks = declared_checks(staged_users, staged_tx, enriched, fact, daily)
     report = write_parquet(quality.quality_report(checks), f"{out_dir}/check_report")
     rows = report.collect()  # one row per check
     result = BuildResult(out_dir, fact, report, rows)
