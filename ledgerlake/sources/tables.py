@@ -46,15 +46,19 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timeZone": "UTC",
     "escape": "\"",
-    "multiLine": "true",
 }
 
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE", "enforceSchema": "false"}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV files.  A schema is declared; inference is opt-in (schema=None)."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multi_line: bool = False) -> DataFrame:
+    """Read headed CSV files.  A schema is declared; inference is opt-in (schema=None).
+
+    ``multi_line`` allows line breaks inside quoted values, but gives each whole file
+    to one task; without it, large files are split.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)
