@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm import html_text, mixing, packing, passages, quality, simhash, token_files, toxicity, url_filter, vectors
 from ledgerlake.llm.url_filter import Rule
@@ -70,12 +70,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")))
 
 
+def _held_out() -> Column:
+    """A fifth of the ids, whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels of four fifths of the ids."""
-    docs = _table(spark, folder, "documents").withColumn(
-        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False)))
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where("doc_id is not null and not held_out").join(labels, "doc_id"))
+    docs = _table(spark, folder, "documents").withColumn("held_out", F.coalesce(_held_out(), F.lit(False)))
+    labels = _table(spark, folder, "labels").where(~_held_out())
+    model = toxicity.train(docs, labels)
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.llm.storage import stored
@@ -26,6 +29,7 @@ for _point in range(0xAA, 0x10000):
 CODES[[ord(c) for c in "abcdefghijklmnopqrstuvwxyz"]] = np.arange(1, 27)
 CODES[[ord(c) for c in "01345$@"]] = CODES[[ord(c) for c in "oieassa"]]
 CODES[0] = 0
+AROUND = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 SPELLED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 
 
@@ -48,8 +52,8 @@ class Model(NamedTuple):
     def worst_words(self, texts: list[str | None]) -> np.ndarray:
         """The highest score of any word of each text; 0 for a text without words."""
         worst = []
-        for lo in range(0, len(texts), 2000):  # bounds the memory for words
-            held = [words_of(text) for text in texts[lo:lo + 2000]]
+        for lo in range(0, len(texts), 300):  # bounds the memory for words
+            held = [words_of(text) for text in texts[lo:lo + 300]]
             words = list(set().union(*held))
             scores = dict(zip(words, self.score_words(words).tolist()))
             worst += [max(map(scores.__getitem__, own), default=0.0) for own in held]
@@ -127,31 +131,43 @@ def fit(insults: list[str], others: list[str], landmarks: list[str], cost: float
     return sum(share * own for share, own in zip(whiten @ line[:-1], maps)).astype(np.float32)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000,
-          max_insults: int = 400, max_landmarks: int = 120, max_others: int = 8_000) -> Model | None:
+def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's words without signs around them, its label, and a number that near copies share."""
+    for batch in batches:
+        toxic, families, words = [], [], []
+        for label, text in zip(*(column.to_pylist() for column in batch.columns)):
+            own = words_of(text)
+            # The least checksum of a text's words is mostly the same for near copies.
+            family = min((crc32(word.encode("utf-8", "surrogatepass")) for word in own), default=0)
+            stripped = {word for word in (AROUND.sub("", word) for word in own) if 3 <= len(word) <= 40}
+            words += stripped
+            toxic += [label] * len(stripped)
+            families += [family] * len(stripped)
+        yield pa.RecordBatch.from_arrays([pa.array(toxic, pa.bool_()), pa.array(families, pa.int64()),
+                                          pa.array(words, pa.string())], ["toxic", "family", "word"])
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic", max_rows: int = 5_000, max_insults: int = 400,
+          max_landmarks: int = 120, max_others: int = 8_000) -> Model | None:
     """Learn from labelled texts (label 1: toxic) which words make a text toxic.
 
-    At most ``max_rows`` rows of each label are used, drawn by a hash of the text.  Words
+    ``labels`` holds ids and labels.  At most ``max_rows`` rows of each label are used, drawn
+    by a hash of the id; null ids, labels and texts are left out.  Words
     that several toxic texts share and clean ones lack are the insults to learn; near copies
     of one text count once.  The machine is trained twice, the second time also on the clean
     words that it took for insults.  Returns None if there are no such words.
     """
-    texts = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic")).where(
-        F.col(label_col).isNotNull() & F.col("text").isNotNull()).withColumn("draw", F.xxhash64("text"))
-    sample = stored(texts.where("toxic").orderBy("draw").limit(max_rows)
-                    .union(texts.where("not toxic").orderBy("draw").limit(max_rows)))
-
-    @F.pandas_udf("array<string>")
-    def distinct_words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: sorted(words_of(text)))
-
-    held = sample.select("toxic", distinct_words("text").alias("words"))
-    # The least hash of a text's words is mostly the same for near copies.
-    held = held.select("toxic", F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("family"),
-                       F.explode("words").alias("word"))
-    word = F.regexp_replace("word", r"^\P{L}+|\P{L}+$", "")
-    counts = stored(held.select("toxic", "family", word.alias("word")).where("length(word) between 3 and 40").distinct()
-                    .groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"), F.xxhash64(id_col).alias("draw"))
+    # Only 2 * max_rows ids are sent out, so that no text but theirs is moved.
+    drawn = stored(known.where("toxic").orderBy("draw").limit(max_rows)
+                   .union(known.where("not toxic").orderBy("draw").limit(max_rows)))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    sample = stored(texts.join(F.broadcast(drawn), "id").select("toxic", "text", "draw").repartition(32, "draw"))
+    counts = stored(sample.select("toxic", "text").mapInArrow(_labelled_words, "toxic boolean, family long, word string")
+                    .distinct().groupBy("word")
+                    .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
     shared = (counts.where("toxic >= 3 and clean * 20 <= toxic").orderBy(F.desc("toxic"), "word")
               .limit(max_insults).collect())
     # Words that only a few toxic texts share, next to the most common insults, are chance.
@@ -174,8 +190,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     def worst(texts: pd.Series) -> pd.Series:
         return pd.Series(model.worst_words(texts.tolist()))
 
-    known = sample.select("toxic", worst("text").alias("score")).toPandas()
-    return model._replace(**_fit_line(known["score"].to_numpy(), known["toxic"].to_numpy(float)))
+    scored = sample.select("toxic", worst("text").alias("score")).toPandas()
+    return model._replace(**_fit_line(scored["score"].to_numpy(), scored["toxic"].to_numpy(float)))
 
 
 def _fit_line(scores: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
