@@ -12,22 +12,24 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.storage import stored
-from ledgerlake.session import new_run_dir
+from ledgerlake.llm.storage import stored, stored_table
 
 # A paragraph ends with its line, and a long one at its sentences, so that a passage is cut
 # alike wherever it was pasted.
 PARAGRAPH = re.compile(r"[^\n]*?(?:[.!?](?=\s)|\n|\Z)")
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Paragraphs that share two of two minima in any of these bands are compared.  At the least
-#: similarity a pair is found with 1 - (1 - 0.8 ** 2) ** 5 = 0.994.
-BANDS, ROWS = 5, 2
+#: Paragraphs that share both minima of any of these bands are compared.  At the least
+#: similarity a pair is found with 1 - (1 - 0.8 ** 2) ** 4 = 0.983.
+BANDS, ROWS = 4, 2
+#: One bit of each of 64 minima is a sketch of a paragraph.  Of two paragraphs at the least
+#: similarity, 6.4 bits differ on average, and over 14 with a chance of 0.002.
+SKETCH_BITS, MAX_DIFFERENT = 64, 14
 #: Paragraph digests (8 bytes each) that may be sent to every executor.
 MAX_BROADCAST = 4_000_000
 
 _RANDOM = np.random.default_rng(5)
-MULTIPLIERS = _RANDOM.integers(1, 1 << 62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+MULTIPLIERS = _RANDOM.integers(1, 1 << 62, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -47,19 +49,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id and position.  Repeated rows share their places and are all first or all removed.
     Null and empty texts have no paragraphs; null ids come first; other columns are ignored.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "paragraphs")
     chosen = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row_key"), F.col(id_col).alias("id"),
                          F.col(text_col).alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()
-    (chosen.mapInArrow(lambda batches: _paragraphs(batches, min_words),
-                       f"row_key long, id {kind}, start int, end int, digest long, bands array<long>, shingles array<int>")
-     .write.parquet(folder))
-    units = spark.read.parquet(folder)
-    distinct = stored(units.groupBy("digest").agg(
-        F.count("*").alias("places"), F.min(F.struct("id", "start", "row_key")).alias("first"), F.first("bands").alias("bands")))
+    units = stored_table(chosen.mapInArrow(
+        lambda batches: _paragraphs(batches, min_words),
+        f"row_key long, id {kind}, start int, end int, digest long, bands array<long>, sketch long, shingles array<int>"), "paragraphs")
+    distinct = stored_table(units.groupBy("digest").agg(
+        F.count("*").alias("places"), F.min(F.struct("id", "start", "row_key")).alias("first"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch")), "distinct_paragraphs")
     groups = connected_components(_similar(units, distinct))
-    classes = (distinct.drop("bands").join(groups, distinct["digest"] == groups["node"], "left")
+    classes = (distinct.drop("bands", "sketch").join(groups, distinct["digest"] == groups["node"], "left")
                .select("digest", "places", "first", F.coalesce("component", "digest").alias("passage_id")))
     repeated = (classes.groupBy("passage_id").agg(F.sum("places").alias("places"), F.min("first").alias("first"))
                 .where("places > 1"))
@@ -98,10 +98,12 @@ def _cut(text: str | None, cuts) -> str | None:
 
 def _similar(units: DataFrame, distinct: DataFrame) -> DataFrame:
     """Pairs of different paragraphs whose exact similarity is high enough."""
-    keys = distinct.select("digest", F.explode("bands").alias("band"))
-    pairs = (keys.select("band", F.col("digest").alias("a")).join(keys.select("band", F.col("digest").alias("b")), "band")
-             .where("a < b").select("a", "b").distinct())
-    pairs = stored(pairs)
+    keys = distinct.select("digest", "sketch", F.explode("bands").alias("band"))
+    left = keys.select("band", F.col("digest").alias("a"), F.col("sketch").alias("sketch_a"))
+    right = keys.select("band", F.col("digest").alias("b"), F.col("sketch").alias("sketch_b"))
+    alike = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= MAX_DIFFERENT
+    pairs = stored(left.join(right, (left["band"] == right["band"]) & (F.col("a") < F.col("b")) & alike)
+                   .select("a", "b").distinct())
     needed = stored(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct())
     if needed.count() <= MAX_BROADCAST:
         needed = F.broadcast(needed)
@@ -129,14 +131,16 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[p
                 rows, starts, ends = map(np.array, zip(*places))
                 digests = np.array([xxhash.xxh64_intdigest(unit) for unit in units], np.uint64).view(np.int64)
                 offsets, shingles = shingle_hashes(units)
+                keys, sketches = minima(offsets, shingles)
                 taken = batch.select([0, 1]).take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [*taken.columns, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(units) + 1) * BANDS, pa.int32()),
-                                              pa.array(band_keys(offsets, shingles).ravel())),
+                                              pa.array(keys.ravel())),
+                     pa.array(sketches),
                      pa.ListArray.from_arrays(pa.array(np.r_[offsets, len(shingles)], pa.int32()),
                                               pa.array((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                    ["row_key", "id", "start", "end", "digest", "bands", "shingles"])
+                    ["row_key", "id", "start", "end", "digest", "bands", "sketch", "shingles"])
 
 
 def shingle_hashes(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -158,11 +162,13 @@ def shingle_hashes(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(unit[first], np.arange(len(units))), hashes ^ (hashes >> np.uint64(32))
 
 
-def band_keys(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """One key per unit and band, from the least values of several hash functions."""
-    keys = np.zeros((len(offsets), BANDS), np.uint64)
+def minima(offsets: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit's key for every band and its sketch, from the least values of many hash functions."""
+    keys, sketches = np.zeros((len(offsets), BANDS), np.uint64), np.zeros(len(offsets), np.uint64)
     for i, multiplier in enumerate(MULTIPLIERS):
-        mixed = shingles * multiplier
-        least = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(29)), offsets)
-        keys[:, i // ROWS] = (keys[:, i // ROWS] ^ least) * np.uint64(BASE) + np.uint64(i // ROWS)
-    return keys.view(np.int64)
+        least = np.minimum.reduceat(shingles * multiplier, offsets)
+        if i < BANDS * ROWS:
+            keys[:, i // ROWS] = (keys[:, i // ROWS] ^ least) * np.uint64(BASE) + np.uint64(i // ROWS)
+        # The lower bits of the least value are as random as those of any other.
+        sketches |= (least >> np.uint64(20) & np.uint64(1)) << np.uint64(i)
+    return keys.view(np.int64), sketches.view(np.int64)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.session import shared_root
+from ledgerlake.session import new_run_dir, shared_root
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -17,3 +17,10 @@ def stored(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(frame.sparkSession))
     return frame.checkpoint(eager=True)
+
+
+def stored_table(frame: DataFrame, name: str) -> DataFrame:
+    """Like ``stored``, but as Parquet: smaller, and later steps read only the columns they use."""
+    folder = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
