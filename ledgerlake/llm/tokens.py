@@ -26,7 +26,7 @@ class WordEncoder(dict):
     it starts anew, so it stays bounded however many words a corpus has.
     """
 
-    def __init__(self, path: str, max_words: int = 1_500_000):
+    def __init__(self, path: str, max_words: int = 900_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
