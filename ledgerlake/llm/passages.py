@@ -22,9 +22,10 @@ SIMILARITY = 0.8
 #: Paragraphs that share both minima of any of these bands are compared.  At the least
 #: similarity a pair is found with 1 - (1 - 0.8 ** 2) ** 4 = 0.983.
 BANDS, ROWS = 4, 2
-#: One bit of each of 64 minima is a sketch of a paragraph.  Of two paragraphs at the least
-#: similarity, 6.4 bits differ on average, and over 14 with a chance of 0.002.
-SKETCH_BITS, MAX_DIFFERENT = 64, 14
+#: One bit of each of 128 minima is a sketch of a paragraph, held in two integers.  Of two
+#: paragraphs at the least similarity, 12.8 bits differ on average, and over 23 with a chance
+#: of 0.002; at a similarity of 0.5, under 24 differ with a chance of 0.04.
+SKETCH_BITS, MAX_DIFFERENT = 128, 23
 #: Paragraph digests (8 bytes each) that may be sent to every executor.
 MAX_BROADCAST = 4_000_000
 
@@ -54,12 +55,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kind = chosen.schema["id"].dataType.simpleString()
     units = stored_table(chosen.mapInArrow(
         lambda batches: _paragraphs(batches, min_words),
-        f"row_key long, id {kind}, start int, end int, digest long, bands array<long>, sketch long, shingles array<int>"), "paragraphs")
+        f"row_key long, id {kind}, start int, end int, digest long, bands array<long>, sketch long, sketch_2 long, shingles array<int>"), "paragraphs")
     distinct = stored_table(units.groupBy("digest").agg(
         F.count("*").alias("places"), F.min(F.struct("id", "start", "row_key")).alias("first"), F.first("bands").alias("bands"),
-        F.first("sketch").alias("sketch")), "distinct_paragraphs")
+        F.first("sketch").alias("sketch"), F.first("sketch_2").alias("sketch_2")), "distinct_paragraphs")
     groups = connected_components(_similar(units, distinct))
-    classes = (distinct.drop("bands", "sketch").join(groups, distinct["digest"] == groups["node"], "left")
+    classes = (distinct.drop("bands", "sketch", "sketch_2").join(groups, distinct["digest"] == groups["node"], "left")
                .select("digest", "places", "first", F.coalesce("component", "digest").alias("passage_id")))
     repeated = (classes.groupBy("passage_id").agg(F.sum("places").alias("places"), F.min("first").alias("first"))
                 .where("places > 1"))
@@ -98,10 +99,11 @@ def _cut(text: str | None, cuts) -> str | None:
 
 def _similar(units: DataFrame, distinct: DataFrame) -> DataFrame:
     """Pairs of different paragraphs whose exact similarity is high enough."""
-    keys = distinct.select("digest", "sketch", F.explode("bands").alias("band"))
-    left = keys.select("band", F.col("digest").alias("a"), F.col("sketch").alias("sketch_a"))
-    right = keys.select("band", F.col("digest").alias("b"), F.col("sketch").alias("sketch_b"))
-    alike = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= MAX_DIFFERENT
+    keys = distinct.select("digest", "sketch", "sketch_2", F.explode("bands").alias("band"))
+    left, right = (keys.select("band", F.col("digest").alias(name), F.col("sketch").alias(f"{name}_1"),
+                               F.col("sketch_2").alias(f"{name}_2")) for name in "ab")
+    alike = (F.bit_count(F.col("a_1").bitwiseXOR(F.col("b_1"))) + F.bit_count(F.col("a_2").bitwiseXOR(F.col("b_2")))
+             <= MAX_DIFFERENT)
     pairs = stored(left.join(right, (left["band"] == right["band"]) & (F.col("a") < F.col("b")) & alike)
                    .select("a", "b").distinct())
     needed = stored(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct())
@@ -137,10 +139,10 @@ def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[p
                     [*taken.columns, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(units) + 1) * BANDS, pa.int32()),
                                               pa.array(keys.ravel())),
-                     pa.array(sketches),
+                     *map(pa.array, sketches),
                      pa.ListArray.from_arrays(pa.array(np.r_[offsets, len(shingles)], pa.int32()),
                                               pa.array((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                    ["row_key", "id", "start", "end", "digest", "bands", "sketch", "shingles"])
+                    ["row_key", "id", "start", "end", "digest", "bands", "sketch", "sketch_2", "shingles"])
 
 
 def shingle_hashes(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -164,11 +166,11 @@ def shingle_hashes(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def minima(offsets: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's key for every band and its sketch, from the least values of many hash functions."""
-    keys, sketches = np.zeros((len(offsets), BANDS), np.uint64), np.zeros(len(offsets), np.uint64)
+    keys, sketches = np.zeros((len(offsets), BANDS), np.uint64), np.zeros((2, len(offsets)), np.uint64)
     for i, multiplier in enumerate(MULTIPLIERS):
         least = np.minimum.reduceat(shingles * multiplier, offsets)
         if i < BANDS * ROWS:
             keys[:, i // ROWS] = (keys[:, i // ROWS] ^ least) * np.uint64(BASE) + np.uint64(i // ROWS)
         # The lower bits of the least value are as random as those of any other.
-        sketches |= (least >> np.uint64(20) & np.uint64(1)) << np.uint64(i)
+        sketches[i // 64] |= (least >> np.uint64(20) & np.uint64(1)) << np.uint64(i % 64)
     return keys.view(np.int64), sketches.view(np.int64)
