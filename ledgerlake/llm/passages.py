@@ -34,15 +34,24 @@ MULTIPLIERS = _RANDOM.integers(1, 1 << 62, SKETCH_BITS, dtype=np.uint64) * np.ui
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
+# White space as str.split() sees it, and small letters, by code point.
+BLANK = np.array([chr(point).isspace() for point in range(0x3002)])
+SMALL = np.array([ord(small) if len(small := chr(point).lower()) == 1 else point for point in range(0x10000)], np.uint64)
+
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = 10) -> DataFrame:
-    """Every place of every paragraph that occurs more than once.
+    """Every place of every paragraph or piece that occurs more than once.
+
+    Paragraphs are lines of ``min_words`` words or more, cut at the ends of sentences.  Two are
+    the same passage if their sets of five-word runs have a Jaccard similarity of 0.8 or more,
+    ignoring case and white space; passages are also the same through others in between.
 
-    Paragraphs are lines, cut at the ends of sentences; those of under ``min_words`` words are
-    left alone.  Two are the same passage if their sets of five-word runs have a Jaccard
-    similarity of 0.8 or more, ignoring case and white space; passages are also the same
-    through others in between.
+    Pieces find what paragraphs miss: passages of short sentences or lines, and those inside a
+    longer sentence.  They divide the whole text, whatever its sentences, into ``min_words``
+    words or more.  Where they begin depends only on the words nearby, so that a copied passage
+    is cut alike but for its edges.  Equal pieces are listed if removing paragraphs leaves more
+    than one of them, and may overlap paragraphs; the one that stays is then whole.
 
     Returns ``row_key`` (a hash of the row's id and text), the id, ``start`` and ``end`` (code
     points in the text), ``passage_id``, ``places`` (how often the passage occurs), ``first_id``
@@ -55,26 +64,75 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kind = chosen.schema["id"].dataType.simpleString()
     units = stored_table(chosen.mapInArrow(
         lambda batches: _paragraphs(batches, min_words),
-        f"row_key long, id {kind}, start int, end int, digest long, bands array<long>, sketch long, sketch_2 long, shingles array<int>"), "paragraphs")
+        f"row_key long, id {kind}, start int, end int, digest long, bands array<long>, sketch long, sketch_2 long"), "paragraphs")
     distinct = stored_table(units.groupBy("digest").agg(
         F.count("*").alias("places"), F.min(F.struct("id", "start", "row_key")).alias("first"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch"), F.first("sketch_2").alias("sketch_2")), "distinct_paragraphs")
-    groups = connected_components(_similar(units, distinct))
+    # Few paragraphs are compared, so their runs of words are made again rather than all stored.
+    runs = chosen.select("text").mapInArrow(lambda batches: _shingles(batches, min_words), "digest long, shingles array<int>")
+    groups = connected_components(_similar(runs, distinct))
     classes = (distinct.drop("bands", "sketch", "sketch_2").join(groups, distinct["digest"] == groups["node"], "left")
                .select("digest", "places", "first", F.coalesce("component", "digest").alias("passage_id")))
     repeated = (classes.groupBy("passage_id").agg(F.sum("places").alias("places"), F.min("first").alias("first"))
                 .where("places > 1"))
     repeated = classes.select("digest", "passage_id").join(repeated, "passage_id")
     first = (F.col("row_key") == F.col("first.row_key")) & (F.col("start") == F.col("first.start"))
-    return (units.select("row_key", "id", "start", "end", "digest").join(repeated, "digest")
-            .select("row_key", F.col("id").alias(id_col), "start", "end", "passage_id", "places",
-                    F.col("first.id").alias("first_id"), (~first).alias("removed")))
+    places = stored_table(units.select("row_key", "id", "start", "end", "digest").join(repeated, "digest")
+                          .select("row_key", "id", "start", "end", "passage_id", "places",
+                                  F.col("first.id").alias("first_id"), (~first).alias("removed")), "paragraph_places")
+    pieces = stored_table(chosen.mapInArrow(lambda batches: _pieces(batches, min_words),
+                                            f"row_key long, id {kind}, start int, end int, digest long"), "pieces")
+    return places.union(_repeated_pieces(pieces, places)).withColumnRenamed("id", id_col)
+
+
+def _removed_places(places: DataFrame) -> DataFrame:
+    """Each row's removed places in order."""
+    return (places.where("removed").select("row_key", F.struct("start", "end").alias("cut")).distinct()
+            .groupBy("row_key").agg(F.sort_array(F.collect_list("cut")).alias("cuts")))
+
+
+def _repeated_pieces(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    """Places of equal pieces of which more than one is left once the removed ``places`` are cut."""
+
+    @F.pandas_udf("array<int>")
+    def lost(pieces: pd.Series, cuts: pd.Series) -> pd.Series:
+        return pd.Series([_lost(own, gone) for own, gone in zip(pieces, cuts)], dtype=object)
+
+    several = pieces.groupBy("digest").count().where("count > 1").select("digest")
+    rows = (pieces.join(several, "digest").distinct().groupBy("row_key", "id")
+            .agg(F.collect_list(F.struct("start", "end", "digest")).alias("pieces"))
+            .join(_removed_places(places), "row_key", "left"))
+    spans = F.transform("pieces", lambda piece: F.array(piece["start"], piece["end"]))
+    ends = F.transform("cuts", lambda cut: F.array(cut["start"], cut["end"]))
+    found = stored(rows.withColumn("lost", lost(spans, ends))
+                   .select("row_key", "id", F.explode(F.arrays_zip("pieces", "lost")).alias("piece"))
+                   .select("row_key", "id", "piece.pieces.*", "piece.lost"))
+    # What stays must be whole, or parts of a passage could be removed everywhere.
+    groups = (found.groupBy("digest").agg(
+        F.count("*").alias("places"), F.count_if(F.col("lost") < F.lit(2)).alias("left"),
+        F.min(F.when(F.col("lost") == 0, F.struct("id", "start", "row_key"))).alias("first"))
+        .where("left > 1 and first is not null"))
+    first = (F.col("row_key") == F.col("first.row_key")) & (F.col("start") == F.col("first.start"))
+    return found.join(groups, "digest").select("row_key", "id", "start", "end", F.col("digest").alias("passage_id"), "places",
+                                               F.col("first.id").alias("first_id"), (~first).alias("removed"))
+
+
+def _lost(pieces, cuts) -> list[int]:
+    """For each piece 0 if no cut touches it, 2 if cuts cover it, else 1; cuts are in order and do not overlap."""
+    if cuts is None or not len(cuts):
+        return [0] * len(pieces)
+    starts, ends = np.array([list(cut) for cut in cuts], np.int64).T
+    before = np.r_[0, np.cumsum(ends - starts)]
+    spans = np.array([list(piece) for piece in pieces], np.int64)
+    at = np.searchsorted(starts, spans, "right") - 1
+    covered = np.where(at < 0, 0, before[at] + np.minimum(spans - starts[at], (ends - starts)[at]))
+    shared = covered[:, 1] - covered[:, 0]
+    return np.where(shared == 0, 0, np.where(shared == spans[:, 1] - spans[:, 0], 2, 1)).tolist()
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the removed places of ``repeated_passages``; all rows and columns are kept."""
-    cuts = (passages.where("removed").select("row_key", F.struct("start", "end").alias("cut")).distinct()
-            .groupBy("row_key").agg(F.sort_array(F.collect_list("cut")).alias("cuts")))
+    cuts = _removed_places(passages)
     row, cut = "__row_key", "__cuts"
 
     @F.pandas_udf("string")
@@ -92,13 +150,15 @@ def _cut(text: str | None, cuts) -> str | None:
         return text
     kept, at = [], 0
     for cut in cuts:
-        kept.append(text[at:cut["start"]])
-        at = cut["end"]
+        between = text[at:cut["start"]]
+        if not at or not between.isspace():  # white space between two cuts goes with them
+            kept.append(between)
+        at = max(at, cut["end"])
     return "".join([*kept, text[at:]])
 
 
-def _similar(units: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs of different paragraphs whose exact similarity is high enough."""
+def _similar(runs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pairs of different paragraphs whose exact similarity, by their ``runs`` of words, is high enough."""
     keys = distinct.select("digest", "sketch", "sketch_2", F.explode("bands").alias("band"))
     left, right = (keys.select("band", F.col("digest").alias(name), F.col("sketch").alias(f"{name}_1"),
                                F.col("sketch_2").alias(f"{name}_2")) for name in "ab")
@@ -109,7 +169,7 @@ def _similar(units: DataFrame, distinct: DataFrame) -> DataFrame:
     needed = stored(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct())
     if needed.count() <= MAX_BROADCAST:
         needed = F.broadcast(needed)
-    sets = stored(units.select("digest", "shingles").join(needed, "digest").groupBy("digest")
+    sets = stored(runs.join(needed, "digest").groupBy("digest")
                   .agg(F.first("shingles").alias("shingles")))
     both = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("right")), "b"))
@@ -118,31 +178,99 @@ def _similar(units: DataFrame, distinct: DataFrame) -> DataFrame:
     return both.where(shared >= SIMILARITY * union).select("a", "b")
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _units(texts: list[str | None], min_words: int) -> tuple[list[tuple[int, int, int]], list[bytes], np.ndarray]:
+    """Paragraphs of all texts: text number, start and end; their words; and digests of these."""
+    places, units = [], []
+    for row, text in enumerate(texts):
+        for found in PARAGRAPH.finditer(text or ""):
+            words = found[0].lower().split()
+            if len(words) >= max(min_words, SHINGLE):
+                places.append((row, *found.span()))
+                units.append(" ".join(words).encode("utf-8", "surrogatepass"))
+    return places, units, np.array([xxhash.xxh64_intdigest(unit) for unit in units], np.uint64).view(np.int64)
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for lo in range(0, whole.num_rows, 500):
-            batch = whole.slice(lo, 500)
-            places, units = [], []
-            for row, text in enumerate(batch.column(2).to_pylist()):
-                for found in PARAGRAPH.finditer(text or ""):
-                    words = found[0].lower().split()
-                    if len(words) >= max(min_words, SHINGLE):
-                        places.append((row, *found.span()))
-                        units.append(" ".join(words).encode("utf-8", "surrogatepass"))
-            if units:
-                rows, starts, ends = map(np.array, zip(*places))
-                digests = np.array([xxhash.xxh64_intdigest(unit) for unit in units], np.uint64).view(np.int64)
-                offsets, shingles = shingle_hashes(units)
-                keys, sketches = minima(offsets, shingles)
-                taken = batch.select([0, 1]).take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(units) + 1) * BANDS, pa.int32()),
-                                              pa.array(keys.ravel())),
-                     *map(pa.array, sketches),
-                     pa.ListArray.from_arrays(pa.array(np.r_[offsets, len(shingles)], pa.int32()),
-                                              pa.array((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                    ["row_key", "id", "start", "end", "digest", "bands", "sketch", "sketch_2", "shingles"])
+            yield whole.slice(lo, 500)
+
+
+def _paragraphs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        places, units, digests = _units(batch.column(2).to_pylist(), min_words)
+        if units:
+            rows, starts, ends = map(np.array, zip(*places))
+            keys, sketches = minima(*shingle_hashes(units))
+            taken = batch.select([0, 1]).take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays(
+                [*taken.columns, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(units) + 1) * BANDS, pa.int32()), pa.array(keys.ravel())),
+                 *map(pa.array, sketches)],
+                ["row_key", "id", "start", "end", "digest", "bands", "sketch", "sketch_2"])
+
+
+def _shingles(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        _, units, digests = _units(batch.column(0).to_pylist(), min_words)
+        if units:
+            offsets, shingles = shingle_hashes(units)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests), pa.ListArray.from_arrays(
+                    pa.array(np.r_[offsets, len(shingles)], pa.int32()),
+                    pa.array((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)))], ["digest", "shingles"])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        found = [cut_pieces(text or "", min_words) for text in batch.column(2).to_pylist()]
+        rows = np.repeat(np.arange(len(found)), [len(starts) for starts, _, _ in found])
+        starts, ends, digests = map(np.concatenate, zip(*found))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.select([0, 1]).take(pa.array(rows)).columns, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
+             pa.array(digests.view(np.int64))], ["row_key", "id", "start", "end", "digest"])
+
+
+def cut_pieces(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and digests of pieces that together hold all words of a text.
+
+    A piece begins at a word whose hash, with the word before, is below those of the
+    ``min_words`` - 1 words on either side.  A text of fewer words has no piece.
+    """
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    blank = np.r_[True, BLANK[np.minimum(points, len(BLANK) - 1)], True]
+    starts, ends = np.nonzero(blank[:-1] & ~blank[1:])[0], np.nonzero(~blank[:-1] & blank[1:])[0]
+    if len(starts) < max(min_words, 1):
+        return starts[:0], ends[:0], np.zeros(0, np.uint64)
+    letters = np.where(points < len(SMALL), SMALL[np.minimum(points, len(SMALL) - 1)], points).astype(np.uint64)
+    letters[blank[1:-1]] = 0
+    words = _sums(letters, starts)
+    ranks = _mixed(words + np.r_[np.uint64(0), words[:-1]] * np.uint64(BASE))
+    # No piece begins so near the edges that the first or last would be too short.
+    begins = np.zeros(len(words), bool)
+    reach = min_words - 1
+    inner = slice(reach + 1, len(words) - reach)
+    if inner.start < inner.stop:
+        begins[inner] = True
+        for step in range(1, reach + 1):
+            begins[step:] &= ranks[step:] < ranks[:-step]
+            begins[:-step] &= ranks[:-step] < ranks[step:]
+    begins[0] = True
+    first = np.nonzero(begins)[0]
+    return starts[first], ends[np.r_[first[1:], len(words)] - 1], _sums(words, first)
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of values from one start to the next."""
+    lengths = np.diff(np.r_[starts, len(values)])
+    powers = np.cumprod(np.full(lengths.max(), BASE, np.uint64), dtype=np.uint64)
+    places = np.arange(starts[0], len(values)) - np.repeat(starts, lengths)
+    return _mixed(np.add.reduceat(values[starts[0]:] * powers[places], starts - starts[0]))
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
 
 
 def shingle_hashes(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +288,7 @@ def shingle_hashes(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     unit = np.cumsum(octets[ends] == 10) - (octets[ends] == 10)
     first = np.nonzero(unit[:-SHINGLE + 1] == unit[SHINGLE - 1:])[0]
     hashes = (sums[ends[first + SHINGLE - 1]] - sums[starts[first]]) * inverse[starts[first]]
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.searchsorted(unit[first], np.arange(len(units))), hashes ^ (hashes >> np.uint64(32))
+    return np.searchsorted(unit[first], np.arange(len(units))), _mixed(hashes)
 
 
 def minima(offsets: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

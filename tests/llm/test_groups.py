@@ -92,6 +92,28 @@ def test_shared_passages_are_found_and_cut(spark):
     assert passages.remove_passages(empty, passages.repeated_passages(empty)).count() == 0
 
 
+def test_passages_of_short_or_inside_long_sentences_are_cut(spark):
+    def plain(seed, words):
+        return prose(seed, words).replace(".", "")
+
+    short = " ".join(word + "!!" for word in plain(30, 150).split())
+    lines = "\n".join(" ".join(plain(31, 160).split()[i:i + 4]) for i in range(0, 160, 4))
+    inner = plain(32, 150)
+    mixed = " ".join(f"{plain(40 + i, 14)}. {plain(60 + i, 2)}." for i in range(9))
+    rows = []
+    for i, shared in enumerate([short, lines, inner, mixed]):
+        rows += [(100 + 2 * i + k, f"{plain(200 + 2 * i + k, 30)} {shared} {plain(300 + 2 * i + k, 30)}") for k in (0, 1)]
+    docs = documents(spark, rows)
+    cut = {row.doc_id: row.text for row in passages.remove_passages(docs, passages.repeated_passages(docs)).collect()}
+    for i, shared in enumerate([short, lines, inner, mixed]):
+        first, second = 100 + 2 * i, 101 + 2 * i
+        assert cut[first] == dict(rows)[first]
+        own = f"{plain(200 + 2 * i + 1, 30)} {plain(300 + 2 * i + 1, 30)}".split()
+        left = cut[second].split()
+        assert set(own) <= set(left) and not set(shared.split()[60:90]) & (set(left) - set(own))
+        assert len(left) < len(own) + 100
+
+
 def test_vector_links_match_brute_force(spark):
     random_state = np.random.default_rng(3)
     centres = random_state.normal(size=(12, 16))
