@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -30,6 +31,9 @@ CODES[[ord(c) for c in "abcdefghijklmnopqrstuvwxyz"]] = np.arange(1, 27)
 CODES[[ord(c) for c in "01345$@"]] = CODES[[ord(c) for c in "oieassa"]]
 CODES[0] = 0
 AROUND = re.compile(r"^[\W\d_]+|[\W\d_]+$")
+#: How surely a word's toxic and clean counts must differ from those of all texts: twice the
+#: logarithm of the likelihood ratio, which chance exceeds for one word in 3,000.
+SURE = 13.0
 SPELLED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 
 
@@ -40,28 +44,50 @@ def words_of(text: str | None) -> set[str]:
 
 
 class Model(NamedTuple):
-    """Weight of each three-letter subsequence, and the line from a text's highest score to its odds."""
+    """What tells toxic texts: words that resemble insults, and words typical of toxic texts.
+
+    ``weights`` of three-letter subsequences score any word, however it is spelled.  ``typical``
+    words add up.  Each line turns a text's score into odds.
+    """
 
     weights: np.ndarray
     slope: float
     offset: float
+    typical: dict[str, float]
+    typical_slope: float
+    typical_offset: float
 
     def score_words(self, words: list[str]) -> np.ndarray:
         return kernel_sums(words, self.weights)
 
-    def worst_words(self, texts: list[str | None]) -> np.ndarray:
-        """The highest score of any word of each text; 0 for a text without words."""
-        worst = []
+    def measure(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The highest score of any word of each text, and the sum for its typical words; 0 without words."""
+        worst, sums = [], []
         for lo in range(0, len(texts), 300):  # bounds the memory for words
             held = [words_of(text) for text in texts[lo:lo + 300]]
             words = list(set().union(*held))
             scores = dict(zip(words, self.score_words(words).tolist()))
-            worst += [max(map(scores.__getitem__, own), default=0.0) for own in held]
-        return np.array(worst, float)
+            typical = {word: bare for word in words if (bare := AROUND.sub("", word)) in self.typical}
+            for own in held:
+                worst.append(max(map(scores.__getitem__, own), default=0.0))
+                sums.append(sum(self.typical[word] for word in {typical[word] for word in own if word in typical}))
+        return np.array(worst, float), np.array(sums, float)
 
     def score_texts(self, texts: list[str | None]) -> np.ndarray:
-        """The chance of being toxic; a text is as toxic as its worst word."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst_words(texts) + self.offset, -30, 30)))
+        """The chance of being toxic, by the worst word or by all typical words, whichever is higher."""
+        worst, sums = self.measure(texts)
+        odds = np.maximum(self.slope * worst + self.offset, self.typical_slope * sums + self.typical_offset)
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def word_weight(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
+    """How much a word speaks for a toxic text, by the texts that hold it; 0 if that may be chance."""
+    share = all_toxic / (all_toxic + all_clean)
+    if toxic < 3 or toxic <= share * (toxic + clean):
+        return 0.0
+    found = toxic / (toxic + clean)
+    surprise = toxic * math.log(found / share) + (clean and clean * math.log((1 - found) / (1 - share)))
+    return math.log((toxic + 0.5) / (clean + 0.5) * all_clean / all_toxic) if 2 * surprise >= SURE else 0.0
 
 
 def kernel_sums(words: list[str], weights: np.ndarray, block: int = 50_000) -> np.ndarray:
@@ -153,10 +179,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Learn from labelled texts (label 1: toxic) which words make a text toxic.
 
     ``labels`` holds ids and labels.  At most ``max_rows`` rows of each label are used, drawn
-    by a hash of the id; null ids, labels and texts are left out.  Words
-    that several toxic texts share and clean ones lack are the insults to learn; near copies
-    of one text count once.  The machine is trained twice, the second time also on the clean
-    words that it took for insults.  Returns None if there are no such words.
+    by a hash of the id; null ids, labels and texts are left out.  Words are typical of toxic
+    texts if their own counts in toxic and clean texts show it, so that rarer languages count
+    as well; near copies of one text count once.  The machine learns those that alone make a
+    text toxic, to know them misspelled.  It is trained twice, the second time also on the clean
+    words that it took for insults.  Returns None if there are no typical words.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"), F.xxhash64(id_col).alias("draw"))
@@ -168,12 +195,35 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     counts = stored(sample.select("toxic", "text").mapInArrow(_labelled_words, "toxic boolean, family long, word string")
                     .distinct().groupBy("word")
                     .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")))
-    shared = (counts.where("toxic >= 3 and clean * 20 <= toxic").orderBy(F.desc("toxic"), "word")
-              .limit(max_insults).collect())
-    # Words that only a few toxic texts share, next to the most common insults, are chance.
-    insults = [row.word for row in shared if row.toxic * 8 >= shared[0].toxic]
-    if not insults:
+    totals = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not totals[0]:
         return None
+    totals = totals[0], max(1, totals[1])
+
+    @F.pandas_udf("double")
+    def weigh(toxic: pd.Series, clean: pd.Series) -> pd.Series:
+        return pd.Series([word_weight(a, b, *totals) for a, b in zip(toxic, clean)], dtype=float)
+
+    # Also words that would be typical but for one clean text, to judge that text without itself.
+    near = (counts.where("toxic >= 3").withColumn("weight", weigh("toxic", F.greatest(F.col("clean") - 1, F.lit(0))))
+            .where("weight > 0").select("word", "toxic", "clean").collect())
+    seen = {row.word: (row.toxic, row.clean) for row in near}
+    typical = {word: weight for word, pair in seen.items() if (weight := word_weight(*pair, *totals))}
+    if not typical:
+        return None
+
+    @F.pandas_udf("double")
+    def without_itself(toxic: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([sum(word_weight(seen[word][0] - label, seen[word][1] - (not label), *totals)
+                              for word in {AROUND.sub("", word) for word in words_of(text)} & seen.keys())
+                          for label, text in zip(toxic, texts)], dtype=float)
+
+    summed = sample.select("toxic", without_itself("toxic", "text").alias("score")).toPandas()
+    line = _fit_line(summed["score"].to_numpy(), summed["toxic"].to_numpy(float))
+    ranked = sorted(typical, key=lambda word: (-typical[word], word))
+    # In small samples no word may be enough alone; then the heaviest are learned.
+    enough = min(-line["offset"] / max(line["slope"], 1e-9), 0.8 * typical[ranked[0]])
+    insults = [word for word in ranked if typical[word] >= enough][:max_insults]
     clean = counts.where("clean > 0")
     others = [row.word for row in clean.orderBy(F.xxhash64("word")).limit(max_others).collect()]
     landmarks = insults[:max_landmarks] + others[:max_landmarks // 3]
@@ -184,11 +234,12 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return pd.Series(kernel_sums(words.tolist(), weights).astype(float))
 
     hard = [row.word for row in clean.orderBy(F.desc(mistaken("word")), "word").limit(max_others // 2).collect()]
-    model = Model(fit(insults, others + hard, landmarks + hard[:max_landmarks // 3]), 1.0, 0.0)
+    model = Model(fit(insults, others + hard, landmarks + hard[:max_landmarks // 3]), 1.0, 0.0,
+                  typical, line["slope"], line["offset"])
 
     @F.pandas_udf("double")
     def worst(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.worst_words(texts.tolist()))
+        return pd.Series(model.measure(texts.tolist())[0])
 
     scored = sample.select("toxic", worst("text").alias("score")).toPandas()
     return model._replace(**_fit_line(scored["score"].to_numpy(), scored["toxic"].to_numpy(float)))

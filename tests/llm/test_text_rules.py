@@ -53,6 +53,17 @@ def test_toxicity_sees_through_misspelling(spark):
     assert toxicity.score_toxicity(documents(spark, tests), None).agg({"score": "max"}).first()[0] == 0
 
 
+def test_toxicity_learns_insults_of_rare_languages(spark):
+    rows = []
+    for i in range(600):  # made-up insults: one in 150 texts, three in 12 texts of another language
+        words = " vornak" if i < 150 else " zelbim druxo phanty" if i < 162 else ""
+        rows.append((i, prose(i, 60) + words, int(i < 162)))
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, [row[:2] for row in rows]), labels)
+    assert model.score_texts([prose(900, 60) + " phanty, druxo zelbim!", prose(901, 60) + " v0rnak"]).min() >= 0.5
+    assert model.score_texts([prose(i, 60) for i in range(902, 950)]).max() < 0.5
+
+
 def test_targets_and_flow():
     targets = mixing.set_targets({"b": 100, "a": 10, None: 50}, (3, 1), 1.5, 2)
     assert [source.name for source in targets] == ["a", "b", None]
