@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -49,7 +50,8 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
     if its distrust exceeds its trust by more than ``threshold``.  Trust is a PageRank that
     starts at hosts that rules allow, or in the share of their pages that rules allow, and
     follows links; distrust starts at hosts that rules block and follows links backwards, to
-    those who link there.  A host that neither reaches is allowed.
+    those who link there, each by the share of its own links: how many others link to a blocked
+    host does not matter.  A host that neither reaches is allowed.
 
     Returns one row per page: the id, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict``, ``trust`` and ``distrust``.  A null url, or one without ``://``, has an empty
@@ -65,9 +67,12 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
     hosts = stored(seen.join(links.select(F.col("target").alias("host")).distinct(), "host", "full").select(
         "host", F.when(by_name == "allow", 1.0).otherwise(F.coalesce("allowed", F.lit(0.0))).alias("allowed"),
         F.when(by_name == "block", 1.0).otherwise(0.0).alias("blocked")))
-    trust = propagate(hosts.select("host", F.col("allowed").alias("seed")), links, damping, max_rounds)
-    backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n_links")
-    distrust = propagate(hosts.select("host", F.col("blocked").alias("seed")), backwards, damping, max_rounds)
+    total = links.groupBy("source").agg(F.sum("n_links").alias("all_links"))
+    shares = stored(links.join(total, "source")
+                    .select("source", "target", (damping * F.col("n_links") / F.col("all_links")).alias("share")))
+    trust = propagate(hosts.select("host", F.col("allowed").alias("seed")), shares, F.sum, max_rounds)
+    backwards = shares.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
+    distrust = propagate(hosts.select("host", F.col("blocked").alias("seed")), backwards, F.max, max_rounds)
     scores = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
               .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").na.fill(0.0))
     by_host = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
@@ -85,25 +90,23 @@ def host_links(parts: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("n_links")))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, max_rounds: int = 20,
+def propagate(seeds: DataFrame, shares: DataFrame, size: Callable[[str], Column], max_rounds: int = 20,
               tolerance: float = 1e-4) -> DataFrame:
-    """Personalised PageRank: ``host`` and ``score`` of all hosts that the seeds reach.
+    """``host`` and ``score`` of all hosts that the seeds reach.
 
-    A host's score is its ``seed`` plus ``damping`` times what the hosts that link to it pass
-    on, each dividing its score among its links.  Stops once a round moves the sum of all
-    scores by less than ``tolerance`` of the seeds, or after ``max_rounds``.
+    A host's score is its ``seed`` plus the ``share`` of the score of each ``source`` whose
+    ``target`` it is.  Stops once the ``size`` of what a round moves, which is the sum or the
+    maximum, is at most ``tolerance`` of that of the seeds, or after ``max_rounds``.
     """
     seeds = seeds.where("seed > 0")
-    total = links.groupBy("source").agg(F.sum("n_links").alias("all_links"))
-    shares = stored(links.join(total, "source")
-                    .select("source", "target", (damping * F.col("n_links") / F.col("all_links")).alias("share")))
     scores = moving = stored(seeds.select("host", F.col("seed").alias("score")))
-    start = scores.agg(F.sum("score")).first()[0] or 0.0
-    # What is still moving shrinks by the damping in each round, so its sum bounds the rest.
+    start = scores.agg(size("score")).first()[0] or 0.0
+    # Shares of one source add up to the damping at most, and so the sum of what moves shrinks
+    # by it in each round; if those of one target do, the maximum shrinks.
     for _ in range(max_rounds):
         moving = stored(moving.join(shares, moving["host"] == shares["source"])
                         .groupBy(F.col("target").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("score")))
-        left = moving.agg(F.sum("score")).first()[0] or 0.0
+        left = moving.agg(size("score")).first()[0] or 0.0
         if left <= tolerance * start:
             break
         scores = stored(scores.union(moving).groupBy("host").agg(F.sum("score").alias("score")))

@@ -103,6 +103,14 @@ def test_urls_follow_rules_and_then_links(spark):
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_hosts_are_blocked_however_many_link_to_a_blocked_one(spark):
+    rows = [(i, f"http://farm{i}.io/", '<a href="http://bad.com/">') for i in range(8)]
+    rows.append((8, "http://news.io/", '<a href="http://bad.com/">' + "".join(f'<a href="http://site{i}.io/">' for i in range(9))))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {row.page_id: row.verdict for row in url_filter.filter_urls(pages, [Rule("block", "bad.com")], max_rounds=3).collect()}
+    assert got == {**dict.fromkeys(range(8), "block"), 8: "allow"}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><ul><li>Menu</ul></nav>
 <div id="cookie-notice"><p>We use cookies, and so on, and on, for long.</p></div><ARTICLE><h1>Head &amp; line</h1>
 <p>First <b>long</b> text, with   signs; and more. Much more.<br>Next&nbsp;line.<p>Short<ul><li>One<li>Two</ul><script>x="</p>"</script>
