@@ -18,6 +18,8 @@ MARKS = {"ad", "ads", "advert", "advertisement", "advertising", "adverts", "aler
          "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
          "popup", "promo", "promotion", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "social",
          "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Those of them for what readers write, which can be longer than the article.
+REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
 #: Elements that begin a new block of text.
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
           "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre",
@@ -29,19 +31,42 @@ HOLDERS = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 
 
+class Marked:
+    """An element that its class, id or role may mark as no part of the article, and what it holds.
+
+    It is ``named`` if a whole name consists of marks, as in "cookie-notice" but not "has-sidebar".
+    """
+
+    def __init__(self, names: list[list[str]]):
+        self.named = any(MARKS.issuperset(parts) for parts in names)
+        self.replies = any(not REPLIES.isdisjoint(parts) for parts in names)
+        self.articles = self.mains = self.chars = self.unnamed_chars = 0
+
+    def holds_content(self, articles: int, chars_elsewhere: int) -> bool:
+        """Whether the element is a frame around the article, whatever it is called."""
+        if self.mains:
+            return True
+        most, only = self.chars > chars_elsewhere, self.articles == articles
+        if self.replies:
+            return not self.named and most and only
+        return most and (self.articles > 0 or not self.named) or only and articles > 0 and not self.named
+
+
 class Blocks(HTMLParser):
     """Collects a page's blocks of text, each with its path of block elements from the root."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Element, its name in paths, and whether it or one around it is left out.
-        self.open: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        # Element, its name in paths, whether it or one around it is left out, and those that may be.
+        self.open: list[tuple[str, str, bool, tuple[Marked, ...]]] = []
+        self.blocks: list[tuple[tuple[str, ...], str, tuple[Marked, ...]]] = []
+        self.articles = 0
         self.text: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        known = tag in BLOCKS or tag in LEFT_OUT or any(name == tag for name, _, _ in self.open)
-        if tag in VOID or not known and not self._marked(attrs):
+        known = tag in BLOCKS or tag in LEFT_OUT or any(name == tag for name, *_ in self.open)
+        hidden, names = self._hidden(attrs), self._marks(attrs)
+        if tag in VOID or not known and not hidden and not names:
             if tag in ("br", "td", "th"):
                 self.text.append(" ")
             elif tag == "hr":
@@ -50,10 +75,17 @@ class Blocks(HTMLParser):
         self._end_block()
         self._end_implied(tag)
         inside = self.open[-1][2] if self.open else False
-        header = tag == "header" and not any(name in ("article", "main") for name, _, _ in self.open)
-        marked = tag not in ("html", "body") and self._marked(attrs)
+        header = tag == "header" and not any(name in ("article", "main") for name, *_ in self.open)
+        marks = self.open[-1][3] if self.open else ()
+        if names and tag not in ("html", "body", "article", "main"):
+            marks = *marks, Marked(names)
+        if tag in ("article", "main") and not inside and not hidden:
+            self.articles += 1
+            for mark in marks:
+                mark.articles += 1
+                mark.mains += tag == "main"
         step = f"{tag}.{dict(attrs).get('class') or ''}" if tag in HOLDERS else tag
-        self.open.append((tag, step, inside or header or marked or tag in LEFT_OUT))
+        self.open.append((tag, step, inside or header or hidden and tag not in ("html", "body") or tag in LEFT_OUT, marks))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -72,11 +104,20 @@ class Blocks(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
-        return self.blocks
+        unnamed_chars = 0  # those in no element that is named by marks
+        for _, text, marks in self.blocks:
+            unnamed = 0 if any(mark.named for mark in marks) else len(text)
+            unnamed_chars += unnamed
+            for mark in marks:
+                mark.chars += len(text)
+                mark.unnamed_chars += unnamed
+        dropped = {mark for mark in {mark for _, _, marks in self.blocks for mark in marks}
+                   if not mark.holds_content(self.articles, unnamed_chars - mark.unnamed_chars)}
+        return [(path, text) for path, text, marks in self.blocks if dropped.isdisjoint(marks)]
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((tuple(step for _, step, _ in self.open), text))
+            self.blocks.append((tuple(step for _, step, *_ in self.open), text, self.open[-1][3] if self.open else ()))
         self.text = []
 
     def _end_implied(self, tag: str) -> None:
@@ -89,12 +130,15 @@ class Blocks(HTMLParser):
                 return
 
     @staticmethod
-    def _marked(attrs: list) -> bool:
+    def _hidden(attrs: list) -> bool:
         named = {name: (value or "").lower() for name, value in attrs}
-        if "hidden" in named or "display:none" in named.get("style", "").replace(" ", ""):
-            return True
-        words = re.split(r"[^a-z]+", " ".join(named.get(name, "") for name in ("class", "id", "role")))
-        return not MARKS.isdisjoint(words)
+        return "hidden" in named or "display:none" in named.get("style", "").replace(" ", "")
+
+    @staticmethod
+    def _marks(attrs: list) -> list[list[str]]:
+        """The words of each class, id and role that has a mark among them."""
+        names = " ".join((value or "").lower() for name, value in attrs if name in ("class", "id", "role")).split()
+        return [parts for name in names if not MARKS.isdisjoint(parts := re.findall("[a-z]+", name))]
 
 
 def main_text(html: str | None) -> str:

@@ -119,6 +119,14 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><h1
 TEXT = "Head & line\n\nFirst long text, with signs; and more. Much more. Next line.\n\nShort\n\nOne\n\nTwo"
 
 
+def test_marks_do_not_drop_the_article():
+    plain = PAGE.replace("ARTICLE", "div")
+    for page in (PAGE.replace("<ARTICLE>", "<article class='post category-social'>"), PAGE.replace("ARTICLE", "main class='has-sidebar'", 1),
+                 PAGE.replace("<ARTICLE>", "<div class='with-sidebar'><article>"), PAGE.replace("<ARTICLE>", "<div class='widget'><main>"),
+                 plain.replace("<div><h1>", "<div id='page' class='with-sidebar'><h1>")):
+        assert html_text.main_text(page) == TEXT
+
+
 def test_main_text_of_pages(spark):
     plain = PAGE.replace("ARTICLE", "div")
     rows = [(1, "u", PAGE), (2, None, None), (3, "u", ""), (4, "u", "<p>only"), (5, "u", plain), (5, "u", plain), (6, "u", "<nav>x</nav>")]
