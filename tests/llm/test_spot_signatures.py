@@ -11,7 +11,7 @@ COMMON = {word for words in COMMON_WORDS.values() for word in words}
 
 
 def signatures(text):
-    words = [word for word in re.split(r"[\W_]+", (text or "").lower()) if word]
+    words = [word for word in re.split(r"[^0-9a-z\x80-\U0010ffff]+", (text or "").lower()) if word]
     spots = [i for i, word in enumerate(words) if word in COMMON] or range(len(words))
     return {(words[i], *[word for word in words[i + 1:i + 4] if word not in COMMON]) for i in spots}
 
