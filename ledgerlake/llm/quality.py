@@ -113,9 +113,12 @@ def _shares(counts: str) -> Column:
 
 
 def _distance(name: str) -> Column:
-    """Jensen-Shannon distance between a row's shares and its language's typical ones."""
+    """Jensen-Shannon distance between a row's shares and its language's typical ones.
+
+    It is 0 for a language without typical shares: none at all, or none that half of the texts have.
+    """
     zero = F.lit(0.0)
-    total = F.aggregate(f"typical_{name}", zero, add)
+    total = F.nullif(F.aggregate(f"typical_{name}", zero, add), zero)
 
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(zero)
