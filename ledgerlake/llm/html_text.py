@@ -100,6 +100,10 @@ class Blocks(HTMLParser):
         if not self.open or not self.open[-1][2]:
             self.text.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>``, which pages can't hold, as a comment up to the next end of a tag."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def finish(self, html: str) -> list[tuple[tuple[str, ...], str]]:
         self.feed(html)
         self.close()
@@ -117,7 +121,8 @@ class Blocks(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append((tuple(step for _, step, *_ in self.open), text, self.open[-1][3] if self.open else ()))
+            # The root comes first, since text may lie outside all elements.
+            self.blocks.append((("", *(step for _, step, *_ in self.open)), text, self.open[-1][3] if self.open else ()))
         self.text = []
 
     def _end_implied(self, tag: str) -> None:

@@ -133,3 +133,23 @@ def test_main_text_of_pages(spark):
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert len(got) == len(rows) and all(row.n_chars == len(row.text) for row in got)
     assert {row.page_id: row.text for row in got} == {1: TEXT, 2: "", 3: "", 4: "only", 5: TEXT, 6: ""}
+
+
+def test_text_outside_blocks_and_broken_markup():
+    for page, text in (("plain text", "plain text"), ("<p>a</p>b", "a\n\nb"), ("<b>bold</b> words", "bold words"), ("<![foo[x]]>after", "after"),
+                       ("a<![if !IE]>b<![endif]>c", "abc"), ("<![", ""), ("</p></div>x", "x")):
+        assert html_text.main_text(page).replace("<![", "") == text, page
+    rng = random.Random(11)
+    pieces = ["<div>", "</div>", "<p", "<p class='menu'>", "</p>", "text, here.", "<![x[", "]]>", "<!--", "-->", "<?", "<!", ">", "&#x;", "&lt;", "<article>",
+              "</article>", "<table><td>", "<li>", "<nav>", "</nav>", "<script>", "</script>", "\x00", "<a href='", "<main>", "<hr/>", "</"]
+    for _ in range(3000):
+        assert isinstance(html_text.main_text("".join(rng.choices(pieces, k=rng.randrange(25)))), str)
+
+
+@pytest.mark.parametrize("lang", ["en", "de", "xx", None])
+def test_quality_of_few_texts_that_differ(spark, lang):
+    # Half of the texts are in capitals only, so that no class of characters is typical.
+    rows = [(i, prose(i, 120).replace(".", ""), lang, "a", 1, "own", 7) for i in range(2)]
+    rows[1] = (1, rows[1][1].upper(), *rows[1][2:])
+    got = quality.score_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(got) == 2 and all(0 <= row.class_distance <= 1 for row in got)
