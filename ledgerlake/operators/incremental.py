@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Which landed row of a transaction counts: the greatest by these columns, NULLs lowest.
+LANDED_ORDER = ["landed_at", "source_file", "status", "source_amount", "user_id", "source_currency", "destination_currency",
+                "destination_amount", "created_at"]
+
+
 def rows_after_high_water_mark(source: DataFrame, target: DataFrame, source_ts: str = "created_at",
                                target_ts: str = "created_at") -> DataFrame:
     """Source rows strictly later than the newest target time.

@@ -77,6 +77,27 @@ def split_rate_pages(pairs: DataFrame, time_range: DataFrame, limit: int = PAGE_
         ((page_end - F.col("page_start_ms")) / F.lit(MS_PER_HOUR) + 1).cast("int").alias("n_hours"))
 
 
+def plan_refetch(pairs: DataFrame, time_range: DataFrame, staged_rates: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
+    """Pages that cover just the hours of ``[start_ms, end_ms]`` for which a pair has no candle.
+
+    Each run of missing hours is cut into pages of ``limit`` hourly opens.  Runs are what lies between two stored
+    opens, so hours that need no fetch are never listed.  The result goes to ``fetch_rate_pages``.
+    """
+    start, end = time_range.select("start_ms").scalar(), time_range.select("end_ms").scalar()
+    hour = F.lit(MS_PER_HOUR).cast("long")
+    micros = F.unix_micros("open_time")
+    opens = (staged_rates.where(F.pmod(micros, hour * 1000) == 0).select("symbol", F.unix_millis("open_time").alias("at"))
+             .where((F.col("at") >= start) & (F.col("at") <= end)).distinct())
+    stored = opens.join(pairs.select("symbol"), "symbol", "left_semi").union(pairs.select("symbol", (start - hour).alias("at")))
+    following = F.lead("at").over(Window.partitionBy("symbol").orderBy("at"))
+    runs = (stored.select("symbol", (F.col("at") + hour).alias("first"), F.coalesce(following, end + hour).alias("until"))
+            .where(F.col("first") < F.col("until")))
+    pages = runs.select("symbol", "until", F.explode(F.sequence("first", F.col("until") - hour, hour * limit)).alias("page_start_ms"))
+    page_end = F.least(F.col("page_start_ms") + hour * (limit - 1), F.col("until") - hour)
+    return pages.select("symbol", "page_start_ms", page_end.alias("page_end_ms"),
+                        ((page_end - F.col("page_start_ms")) / hour + 1).cast("int").alias("n_hours"))
+
+
 def fetch_outcomes(pages_log: DataFrame) -> DataFrame:
     """Final outcome of each (symbol, start_time_ms) page after retries, and pair success."""
     last = F.max(F.struct(

@@ -5,31 +5,34 @@ write them below the session's shared folder (``spark.checkpoint.dir``)."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import history as hist
-from ledgerlake.operators import marts, quality, rates, reports
+from ledgerlake.operators import marts, quality, rates, reports, restatement
 from ledgerlake.operators.incremental import rows_after_high_water_mark as hwm_filter
 from ledgerlake.operators.pricing import (asof_rate_join, rate_intervals, same_day_rate_join as sdj,
                                          value_in_usd)
 from ledgerlake.plans.incremental import IncrementalRefresh
+from ledgerlake.plans.named_warehouse import all_rollups, build_named_tables, load_raw_tables
+from ledgerlake.plans.repair import repair_late_data
+from ledgerlake.plans.views import parquet_relation, publish_views
 from ledgerlake.operators.staging import (STAGED_TRANSACTION_COLUMNS, stage_rates, stage_transactions,
                                           stage_users)
-from ledgerlake.plans.warehouse import (declared_checks, fact_of, silver_from_dir, store_fact,
+from ledgerlake.plans.warehouse import (declared_checks, fact_of, record_run, silver_from_dir, store_fact,
                                         warehouse_build_from_dir, write_parquet)
 from ledgerlake.session import apply_recommended_conf, new_run_dir, table_dir
 from ledgerlake.sources import sinks, tables
 
 # Report parameters: the check time of freshness and duration reports, the
-# landing cut-off that defines the high-water-mark target, and the day span of
-# the daily level census.
+# landing cut-off that defines the high-water-mark target, the day span of
+# the daily level census, and the first and last level change to compare volumes around.
 AS_OF = "2025-07-01 00:00:00+00:00"
 HIGH_WATER_TARGET_LANDED_BEFORE = "2025-01-01 00:00:00+00:00"
 CENSUS_FIRST_DAY = "2024-01-01"
 CENSUS_LAST_DAY = "2025-06-30"
+# Level changes whose 30 days before and after lie within the transactions.
+VOLUME_EFFECT_CHANGES = ("2024-01-31 00:00:00+00:00", "2025-06-01 00:00:00+00:00")
 
 
 def _ready(spark: SparkSession) -> None:
@@ -293,8 +296,8 @@ def unaccepted_status_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eleven declared checks reduced to failures and verdicts (stored).
 
-    The report is returned whatever the verdicts; ``warehouse_build`` is the
-    run that fails on error-severity checks.
+    The run is recorded, as failed if an error-severity check has failures, and
+    the report is returned whatever the verdicts.
     """
     _ready(spark)
     silver = silver_from_dir(spark, base_dir)
@@ -302,7 +305,9 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     fact = store_fact(marts.completed_fact(silver.enriched), f"{run}/fact_transactions")
     daily = marts.daily_volume(fact)
     checks = declared_checks(silver.staged_users, silver.staged_tx, silver.enriched, fact, daily)
-    return write_parquet(quality.quality_report(checks), f"{run}/check_report")
+    report = write_parquet(quality.quality_report(checks), f"{run}/check_report")
+    record_run(report, "quality_report")
+    return report
 
 
 def orphan_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -418,6 +423,24 @@ def kyc_transitions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.kyc_transitions_monthly(_history(spark, base_dir))
 
 
+def month_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's completed volume as known when it closed and as known now."""
+    _ready(spark)
+    return restatement.month_close_restatement(tables.raw_transactions(spark, base_dir), _staged_rates(spark, base_dir))
+
+
+def kyc_change_volume_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed volume in the 30 days before and after changes of KYC level."""
+    _ready(spark)
+    return restatement.kyc_change_volume_effect(fact_of(spark, base_dir), _history(spark, base_dir), *VOLUME_EFFECT_CHANGES)
+
+
+def user_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active users and volume per month, by month of first completed transaction."""
+    _ready(spark)
+    return restatement.user_cohort_retention(fact_of(spark, base_dir))
+
+
 # --- rate acquisition -----------------------------------------------------
 
 def distinct_currencies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,6 +468,13 @@ def rate_fetch_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return rates.split_rate_pages(rates.trading_pairs(raw), rates.hourly_time_range(raw))
 
 
+def rate_refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request pages for just the hours that each pair still lacks."""
+    _ready(spark)
+    raw = tables.raw_transactions(spark, base_dir)
+    return rates.plan_refetch(rates.trading_pairs(raw), rates.hourly_time_range(raw), _staged_rates(spark, base_dir))
+
+
 def rate_fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final outcome of each fetched page and whether its pair succeeded."""
     _ready(spark)
@@ -506,16 +536,29 @@ def raw_users_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def published_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged and enriched results published as SQL views; returns stg_transactions."""
+    """Staged and enriched results as SQL views that follow the raw tables; returns stg_transactions."""
     _ready(spark)
-    silver = silver_from_dir(spark, base_dir)
-    sinks.publish_view(silver.staged_users, "stg_users")
-    sinks.publish_view(silver.staged_tx, "stg_transactions")
-    sinks.publish_view(silver.staged_rates, "stg_rates")
-    sinks.publish_view(silver.enriched, "int_transactions_enriched")
+    publish_views(spark, *[parquet_relation(base_dir, name) for name in ("raw_transactions", "user_extracts", "rate_candles")])
     return spark.sql("SELECT * FROM stg_transactions")
 
 
+def named_warehouse_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the raw tables under their names, build all layers from names, and return the stored rollups."""
+    _ready(spark)
+    load_raw_tables(tables.raw_transactions(spark, base_dir), tables.user_extracts(spark, base_dir), tables.rate_candles(spark, base_dir))
+    build_named_tables(spark)
+    return all_rollups(spark)
+
+
+def late_data_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correct the stored fact after late KYC states and refetched candles; returns the corrections."""
+    _ready(spark)
+    refetched = rates.decode_candles(rates.fetch_outcomes(tables.rate_pages(spark, base_dir)))
+    repair = repair_late_data(tables.raw_transactions(spark, base_dir), tables.user_extracts(spark, base_dir),
+                              tables.rate_candles(spark, base_dir), refetched, new_run_dir(spark, "late_data_repair"))
+    return repair.corrections
+
+
 def warehouse_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day-by-day upsert of landed transactions into the fact; returns the final fact.
 
@@ -534,13 +577,8 @@ def warehouse_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFra
 def warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole warehouse run; returns the stored completed fact.
 
-    Error-severity check failures fail the run after everything is written;
-    the stored fact is returned either way, as the built result.
+    The run is recorded, as failed if an error-severity check has failures; the
+    stored fact is returned either way, as the built result.
     """
     _ready(spark)
-    try:
-        result = warehouse_build_from_dir(spark, base_dir)
-    except quality.QualityError as failed:
-        logging.getLogger(__name__).warning("the warehouse run failed its checks: %s", failed)
-        result = failed.result
-    return result.fact
+    return warehouse_build_from_dir(spark, base_dir, fail_on_error=False).fact

@@ -493,3 +493,121 @@ STREAM_ENRICHED_FACT = COMPLETED_FACT
 STREAM_DAILY_VOLUME = DAILY_VOLUME
 STREAM_TRANSACTION_QUARANTINE = TRANSACTION_QUARANTINE
 STREAM_KYC_HISTORY = KYC_HISTORY_SNAPSHOT
+
+
+def _landed_first(alias: str = "") -> str:
+    """Order of a transaction's landed rows: the one that counts first."""
+    columns = ("landed_at", "source_file", "status", "source_amount", "user_id", "source_currency", "destination_currency",
+               "destination_amount", "created_at")
+    return ", ".join(f"{alias}{column} DESC NULLS LAST" for column in columns)
+
+
+STREAM_TRANSACTION_STATE = f"""SELECT txn_id AS transaction_id, user_id, source_currency, destination_currency,
+  {_amount('source_amount')} AS source_amount, {_amount('destination_amount')} AS destination_amount, created_at, status, landed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY {_landed_first()}) AS rn
+      FROM raw_transactions WHERE txn_id IS NOT NULL) WHERE rn = 1"""
+
+
+def _priced_rows(rows: str, rates: str, label: str) -> str:
+    """CTEs that add USD values from ``rates`` to ``rows``, which have source_currency, created_at and source_amount."""
+    return f"""{label}_candles AS (
+  SELECT regexp_extract(symbol, '^(.*)USDT$', 1) AS base, close_time, max(CAST(close AS DECIMAL(17,8))) AS close_price
+  FROM {rates} WHERE suffix(symbol, 'USDT') AND close IS NOT NULL GROUP BY 1, 2),
+{label}_matched AS (
+  SELECT t.*, CASE WHEN t.code IN ('USD', 'USDT') THEN CAST(1 AS DECIMAL(17,8))
+                   WHEN r.close_time >= t.created_at - INTERVAL 24 HOUR THEN r.close_price END AS {label}_rate
+  FROM (SELECT *, upper({_strip('source_currency')}) AS code FROM {rows}) t
+  ASOF LEFT JOIN {label}_candles r ON t.code = r.base AND t.created_at >= r.close_time),
+{label}_priced AS (
+  SELECT * EXCLUDE (code), CAST(source_amount * {label}_rate AS DECIMAL(29,8)) AS {label}_usd FROM {label}_matched)"""
+
+
+MONTH_CLOSE_RESTATEMENT = f"""WITH months AS (
+  SELECT DISTINCT {_month('created_at')} AS month FROM raw_transactions WHERE created_at IS NOT NULL),
+cuts AS (
+  SELECT month, 'reported' AS state, ((month AT TIME ZONE 'UTC') + INTERVAL 1 MONTH) AT TIME ZONE 'UTC' AS cut FROM months
+  UNION ALL SELECT month, 'current', TIMESTAMPTZ '9999-01-01 00:00:00+00' FROM months),
+winners AS (
+  SELECT c.month, c.state, r.* FROM cuts c JOIN raw_transactions r ON r.landed_at < c.cut AND r.txn_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY c.month, c.state, r.txn_id ORDER BY {_landed_first('r.')}) = 1),
+counted AS (
+  SELECT month, state, txn_id, source_currency, created_at, {_amount('source_amount')} AS source_amount
+  FROM winners WHERE status = 'completed' AND {_month('created_at')} = month),
+{_priced_rows('counted', 'rate_candles', 'as')},
+compared AS (
+  SELECT coalesce(r.month, c.month) AS month, r.txn_id AS r_id, c.txn_id AS c_id, r.as_usd AS r_usd, c.as_usd AS c_usd
+  FROM (SELECT * FROM as_priced WHERE state = 'reported') r
+  FULL JOIN (SELECT * FROM as_priced WHERE state = 'current') c ON r.month = c.month AND r.txn_id = c.txn_id)
+SELECT month, count(r_id) AS reported_transactions, CAST(sum(r_usd) AS DECIMAL(38,8)) AS reported_amount_usd,
+  count(c_id) AS current_transactions, CAST(sum(c_usd) AS DECIMAL(38,8)) AS current_amount_usd,
+  count(*) FILTER (r_id IS NULL) AS num_added, count(*) FILTER (c_id IS NULL) AS num_removed,
+  count(*) FILTER (r_id IS NOT NULL AND c_id IS NOT NULL AND r_usd IS DISTINCT FROM c_usd) AS num_changed
+FROM compared GROUP BY month"""
+
+KYC_CHANGE_VOLUME_EFFECT = _with("fact") + """, changes AS (
+  SELECT user_id, kyc_level AS to_level, valid_from, lag(kyc_level) OVER (PARTITION BY user_id ORDER BY valid_from) AS from_level
+  FROM history),
+met AS (
+  SELECT c.*, f.transaction_date >= c.valid_from AS after, f.transaction_date, f.amount_usd
+  FROM (SELECT * FROM changes WHERE from_level <> to_level
+          AND valid_from BETWEEN TIMESTAMPTZ '2024-01-31 00:00:00+00' AND TIMESTAMPTZ '2025-06-01 00:00:00+00') c
+  LEFT JOIN fact f ON f.user_id = c.user_id AND f.transaction_date >= c.valid_from - INTERVAL 720 HOUR
+    AND f.transaction_date < c.valid_from + INTERVAL 720 HOUR)
+SELECT from_level, to_level, count(DISTINCT (user_id, valid_from)) AS num_changes, count(DISTINCT user_id) AS num_users,
+  count(*) FILTER (NOT after) AS transactions_before, count(*) FILTER (after) AS transactions_after,
+  CAST(sum(amount_usd) FILTER (NOT after) AS DECIMAL(38,8)) AS amount_usd_before,
+  CAST(sum(amount_usd) FILTER (after) AS DECIMAL(38,8)) AS amount_usd_after
+FROM met GROUP BY from_level, to_level"""
+
+USER_COHORT_RETENTION = _with("fact") + f""", placed AS (
+  SELECT user_id, amount_usd, {_month('transaction_date')} AS month,
+    min({_month('transaction_date')}) OVER (PARTITION BY user_id) AS cohort_month
+  FROM fact WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL),
+sizes AS (SELECT cohort_month, count(DISTINCT user_id) AS cohort_users FROM placed GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', {_utc('cohort_month')}, {_utc('month')}) AS INTEGER) AS months_since, cohort_users,
+  count(DISTINCT user_id) AS active_users, CAST(sum(amount_usd) AS DECIMAL(38,8)) AS total_amount_usd
+FROM placed JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_users"""
+
+RATE_REFETCH_PLAN = f"""WITH codes AS (
+  SELECT DISTINCT upper({_strip('c')}) || 'USDT' AS symbol
+  FROM (SELECT source_currency AS c FROM raw_transactions UNION SELECT destination_currency FROM raw_transactions)
+  WHERE upper({_strip('c')}) NOT IN ('', 'USD', 'USDT')),
+span AS (
+  SELECT epoch_us(min(created_at)) // 3600000000 AS first, (epoch_us(max(created_at)) + 3599999999) // 3600000000 AS last FROM raw_transactions),
+missing AS (
+  SELECT symbol, hour FROM codes, (SELECT unnest(generate_series(first, last)) AS hour FROM span)
+  EXCEPT SELECT symbol, epoch_us(open_time) // 3600000000 FROM rate_candles
+  WHERE close IS NOT NULL AND epoch_us(open_time) % 3600000000 = 0),
+runs AS (SELECT *, hour - row_number() OVER (PARTITION BY symbol ORDER BY hour) AS run FROM missing),
+numbered AS (SELECT *, (row_number() OVER (PARTITION BY symbol, run ORDER BY hour) - 1) // 1000 AS page FROM runs)
+SELECT symbol, min(hour) * 3600000 AS page_start_ms, max(hour) * 3600000 AS page_end_ms, CAST(count(*) AS INTEGER) AS n_hours
+FROM numbered GROUP BY symbol, run, page"""
+
+NAMED_WAREHOUSE_RUN = "\nUNION ALL\n".join(
+    f"SELECT 'agg_transactions_{table}' AS table_name, user_id, kyc_level_at_transaction, {start} AS period_start, "
+    f"num_transactions, total_amount_usd FROM ({rollup})"
+    for table, start, rollup in (("daily", "(CAST(day AS TIMESTAMP) AT TIME ZONE 'UTC')", DAILY_VOLUME),
+                                 ("monthly", "month", MONTHLY_VOLUME), ("quarterly", "quarter", QUARTERLY_VOLUME)))
+
+LATE_DATA_REPAIR = _with("history") + f""", known AS (
+  SELECT v.user_id, v.kyc_level, v.valid_from, min(e.extract_date) AS known_from
+  FROM ver v JOIN eff e ON v.user_id = e.user_id AND v.valid_from = e.effective_at GROUP BY ALL),
+tx AS MATERIALIZED (
+  SELECT row_number() OVER () AS row_id, txn_id AS transaction_id, user_id, source_currency, {_amount('source_amount')} AS source_amount,
+    created_at, landed_at
+  FROM raw_transactions WHERE txn_id IS NOT NULL AND status = 'completed'),
+leveled AS (
+  SELECT row_id, max(struct_pack(f := k.valid_from, l := k.kyc_level)).l AS new_level,
+    max(struct_pack(f := k.valid_from, l := k.kyc_level)) FILTER (k.known_from <= {_day('t.landed_at')}) AS old_version
+  FROM tx t JOIN known k ON t.user_id = k.user_id AND k.valid_from <= t.created_at GROUP BY row_id),
+fresh AS (SELECT * FROM ({DECODED_RATE_PAGES}) WHERE close IS NOT NULL),
+merged AS (
+  SELECT symbol, close_time, close FROM fresh
+  UNION ALL SELECT symbol, close_time, close FROM rate_candles c
+  WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.symbol = c.symbol AND f.open_time = c.open_time)),
+{_priced_rows('tx', 'rate_candles', 'old')},
+{_priced_rows('old_priced', 'merged', 'new')}
+SELECT transaction_id, created_at AS transaction_date, old_version.l AS old_kyc_level, new_level AS new_kyc_level,
+  old_rate AS old_close_rate_to_usd, new_rate AS new_close_rate_to_usd, old_usd AS old_amount_usd, new_usd AS new_amount_usd
+FROM new_priced LEFT JOIN leveled USING (row_id)
+WHERE old_version.l IS DISTINCT FROM new_level OR old_rate IS DISTINCT FROM new_rate OR old_usd IS DISTINCT FROM new_usd"""

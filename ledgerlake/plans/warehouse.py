@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,15 @@ from ledgerlake.operators import marts, quality
 from ledgerlake.operators.history import scd2_from_changes
 from ledgerlake.operators.pricing import enrich_transactions
 from ledgerlake.operators.staging import stage_rates, stage_transactions, stage_users
-from ledgerlake.session import new_run_dir
+from ledgerlake.session import new_run_dir, table_dir
 from ledgerlake.sources import tables
 from ledgerlake.sources.sinks import publish_view
 
 
+# Where runs of the data checks are recorded.
+CHECK_RUNS = "check_runs"
+
+
 @dataclass
 class Silver:
     """Staged inputs, KYC history and the enriched transactions (all lazy)."""
@@ -86,6 +91,26 @@ def store_fact(fact: DataFrame, path: str) -> DataFrame:
     return stored.select(*marts.FACT_COLUMNS)
 
 
+def record_run(report: DataFrame, job: str) -> list:
+    """Add a run and the checks that it failed to the table of check runs; returns the report's rows.
+
+    The run counts as failed if a check of error severity has failures, which is logged as well.
+    """
+    spark = report.sparkSession
+    rows = report.collect()  # one row per check
+    failed = quality.failed_errors(rows)
+    run = spark.createDataFrame([(job, "failed" if failed else "passed", failed)], "job string, outcome string, failed_checks array<string>")
+    run.withColumn("finished_at", F.current_timestamp()).write.mode("append").parquet(table_dir(spark, CHECK_RUNS))
+    if failed:
+        logging.getLogger(__name__).error("%s failed its checks: %s", job, ", ".join(failed))
+    return rows
+
+
+def check_runs(spark: SparkSession) -> DataFrame:
+    """All recorded runs: job, outcome, failed checks and when it finished."""
+    return spark.read.parquet(table_dir(spark, CHECK_RUNS))
+
+
 @dataclass
 class BuildResult:
     out_dir: str
@@ -117,7 +142,7 @@ def run_warehouse(raw_tx: DataFrame, raw_users: DataFrame, raw_candles: DataFram
     write_parquet(marts.quarterly_volume(fact), f"{out_dir}/agg_transactions_quarterly")
     checks = declared_checks(staged_users, staged_tx, enriched, fact, daily)
     report = write_parquet(quality.quality_report(checks), f"{out_dir}/check_report")
-    rows = report.collect()  # one row per check
+    rows = record_run(report, "warehouse")
     result = BuildResult(out_dir, fact, report, rows)
     if fail_on_error:
         quality.raise_on_errors(rows, result)

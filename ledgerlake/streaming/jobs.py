@@ -8,6 +8,8 @@ neither repeat nor lose rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def _sum_changes(changes: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), F.sum("usd").alias("usd"), F.sum("n_priced").alias("n_priced")))
 
 
-def _latest_base(spark: SparkSession, base_path: str | None):
+def latest_base(spark: SparkSession, base_path: str | None):
     """(base rows, last batch id folded in) of the newest compaction, or (None, -1)."""
     bases = _read_if_present(spark, base_path) if base_path else None
     if bases is None:
@@ -93,36 +95,41 @@ def _latest_base(spark: SparkSession, base_path: str | None):
     return bases.where(F.col("upto") == upto).drop("upto"), int(upto)
 
 
-def _current_changes(spark: SparkSession, changes_path: str, base_path: str | None) -> DataFrame:
-    base, upto = _latest_base(spark, base_path)
+def with_newer_batches(spark: SparkSession, changes_path: str, base_path: str | None) -> DataFrame:
+    base, upto = latest_base(spark, base_path)
     newer = spark.read.parquet(changes_path).where(F.col("batch_id") > upto).drop("batch_id")
     return newer if base is None else base.unionByName(newer)
 
 
-def compact_daily_changes(spark: SparkSession, changes_path: str, base_path: str) -> int:
-    """Fold committed batches' changes into one summed table; returns the last batch id folded.
+def fold_changes(spark: SparkSession, changes_path: str, base_path: str, fold: Callable[[DataFrame], DataFrame]) -> int:
+    """Fold committed batches' changes into one table with ``fold``; returns the last batch id folded.
 
     The result goes to ``base_path/upto=N`` (a new folder, so readers of the
     previous base are never disturbed); later reads combine it with the
-    batches after N only, so the rollup read stays small however long the
+    batches after N only, so reading stays cheap however long the
     stream runs.  Batches committed while this runs are left for the next
     compaction.
     """
     changes = spark.read.parquet(changes_path)
     last = changes.agg(F.max("batch_id")).collect()[0][0]  # one number
-    base, upto = _latest_base(spark, base_path)
+    base, upto = latest_base(spark, base_path)
     if last is None or int(last) <= upto:
         return upto
     newer = changes.where((F.col("batch_id") > upto) & (F.col("batch_id") <= last)).drop("batch_id")
     rows = newer if base is None else base.unionByName(newer)
-    _sum_changes(rows).write.mode("overwrite").parquet(f"{base_path}/upto={int(last)}")
+    fold(rows).write.mode("overwrite").parquet(f"{base_path}/upto={int(last)}")
     return int(last)
 
 
+def compact_daily_changes(spark: SparkSession, changes_path: str, base_path: str) -> int:
+    """Sum up the committed batches' changes of the daily rollup (see ``fold_changes``)."""
+    return fold_changes(spark, changes_path, base_path, _sum_changes)
+
+
 def daily_rollup_from_changes(spark: SparkSession, changes_path: str,
                               base_path: str | None = None) -> DataFrame:
     """The daily rollup: per key the summed changes of the last compaction and later batches."""
-    summed = _sum_changes(_current_changes(spark, changes_path, base_path))
+    summed = _sum_changes(with_newer_batches(spark, changes_path, base_path))
     return summed.select(*DAILY_KEYS, F.col("n").cast("bigint").alias("num_transactions"),
                          F.when(F.col("n_priced") > 0, F.col("usd")).cast(TOTAL).alias("total_amount_usd"))
 

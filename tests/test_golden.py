@@ -15,6 +15,7 @@ from ledgerlake.operators import marts, quality, reports
 from ledgerlake.operators.pricing import enrich_transactions, same_day_rate_join
 from ledgerlake.operators.staging import stage_rates, stage_transactions, stage_users
 from ledgerlake.plans import jobs
+from ledgerlake.plans.warehouse import check_runs
 
 
 def ts(month, day, h=0, m=0, s=0):
@@ -140,3 +141,9 @@ def test_transitions_count_a_user_once_per_month_and_move(spark):
 def test_failed_checks_raise_from_the_warehouse_run(spark, small_dir):
     with pytest.raises(quality.QualityError):
         jobs.warehouse_build_from_dir(spark, small_dir)
+
+
+def test_failed_runs_are_recorded(spark, small_dir):
+    report = jobs.quality_report(spark, small_dir).collect()
+    last = check_runs(spark).where("job = 'quality_report'").orderBy(F.desc("finished_at")).first()
+    assert last.outcome == "failed" and last.failed_checks == sorted(r.check_name for r in report if r.verdict == "error")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators.pricing import rate_intervals
-from ledgerlake.plans import jobs
+from ledgerlake.plans import jobs, reference_sql
 from ledgerlake.session import shared_root
 from ledgerlake.sources import tables
 from ledgerlake.streaming import jobs as sj
-from ledgerlake.streaming import landing
+from ledgerlake.streaming import landing, state
 from ledgerlake.streaming.landing import append_available, rescue_unexpected, stream_csv, stream_table
+from tests.compare import assert_same, duck
 
 CUT = "2024-12-01 00:00:00+00:00"
 
@@ -161,3 +162,29 @@ def test_stream_kyc_history_equals_snapshot(spark, odd_dir):
     run_phases(drops, once)
     got = sj.latest_history_version(spark, f"{root}/history")
     assert Counter(got.collect()) == Counter(jobs.kyc_history_snapshot(spark, odd_dir).collect())
+
+
+def test_transaction_state_ignores_order_and_repeats(spark, odd_dir):
+    raw = tables.raw_transactions(spark, odd_dir)
+    late = F.col("landed_at") >= F.lit(CUT).cast("timestamp")
+    want = None
+    for name, split in (("in order", ~late), ("newest first", late)):
+        root = fresh(spark, "state")
+        drops = two_drops(raw, root, split)
+
+        def once():
+            state.stream_transaction_state(stream_table(spark, f"{root}/landing/*", schemas.RAW_TRANSACTIONS, 1), f"{root}/state", f"{root}/ck")
+
+        drops[0]()
+        once()
+        state.compact_transactions(spark, f"{root}/state")
+        drops[1]()
+        once()
+        raw.write.parquet(f"{root}/landing/drop-3")  # everything is delivered again
+        once()
+        got = Counter(state.current_transactions(spark, f"{root}/state").collect())
+        state.compact_transactions(spark, f"{root}/state")
+        assert got == Counter(state.current_transactions(spark, f"{root}/state").collect()) == (want or got), name
+        want = got
+    assert len(want) == raw.where("txn_id is not null").select("txn_id").distinct().count()
+    assert_same(state.current_transactions(spark, f"{root}/state"), duck(odd_dir), reference_sql.STREAM_TRANSACTION_STATE)
