@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.storage import stored, stored_table
@@ -158,19 +158,38 @@ def _cut(text: str | None, cuts) -> str | None:
 
 
 def _similar(runs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs of different paragraphs whose exact similarity, by their ``runs`` of words, is high enough."""
+    """Links between different paragraphs whose exact similarity, by their ``runs`` of words, is high enough.
+
+    They connect the same paragraphs as all such pairs would.  Paragraphs that share a band are first compared
+    with one of them only.  What that connects needs no other link, so each is then compared
+    with those of its bands that are not connected to it yet.
+    """
     keys = distinct.select("digest", "sketch", "sketch_2", F.explode("bands").alias("band"))
-    left, right = (keys.select("band", F.col("digest").alias(name), F.col("sketch").alias(f"{name}_1"),
-                               F.col("sketch_2").alias(f"{name}_2")) for name in "ab")
-    alike = (F.bit_count(F.col("a_1").bitwiseXOR(F.col("b_1"))) + F.bit_count(F.col("a_2").bitwiseXOR(F.col("b_2")))
-             <= MAX_DIFFERENT)
-    pairs = stored(left.join(right, (left["band"] == right["band"]) & (F.col("a") < F.col("b")) & alike)
-                   .select("a", "b").distinct())
-    needed = stored(pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct())
+    shared = keys.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("digest", "sketch", "sketch_2")).alias("first")).where("n > 1")
+    met = stored(keys.join(shared.drop("n"), "band"))
+    needed = stored(met.select("digest").distinct())
     if needed.count() <= MAX_BROADCAST:
         needed = F.broadcast(needed)
-    sets = stored(runs.join(needed, "digest").groupBy("digest")
-                  .agg(F.first("shingles").alias("shingles")))
+    sets = stored(runs.join(needed, "digest").groupBy("digest").agg(F.first("shingles").alias("shingles")))
+
+    def alike(a: str, b: str) -> Column:
+        differing = [F.bit_count(F.col(f"{a}{name}").bitwiseXOR(F.col(f"{b}{name}"))) for name in ("sketch", "sketch_2")]
+        return differing[0] + differing[1] <= MAX_DIFFERENT
+
+    to_first = stored(_verified(met.where((F.col("digest") != F.col("first.digest")) & alike("", "first."))
+                                .select(F.col("first.digest").alias("a"), F.col("digest").alias("b")).distinct(), sets))
+    groups = connected_components(to_first)
+    grouped = stored(met.drop("first").join(groups, met["digest"] == groups["node"], "left")
+                     .withColumn("part", F.coalesce("component", "digest")).drop("node", "component"))
+    left, right = grouped.alias("l"), grouped.alias("r")
+    apart = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.digest") < F.col("r.digest"))
+                      & (F.col("l.part") != F.col("r.part")) & alike("l.", "r."))
+    others = apart.select(F.col("l.digest").alias("a"), F.col("r.digest").alias("b")).distinct()
+    return to_first.union(_verified(others, sets))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose sets of word runs are similar enough."""
     both = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("right")), "b"))
     shared = F.size(F.array_intersect("left", "right"))

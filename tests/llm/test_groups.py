@@ -134,3 +134,28 @@ def test_vector_links_match_brute_force(spark):
     assert {row[0]: row[1:] for row in got if 401 <= row[0] <= 405} == {i: (0, i, True) for i in range(401, 406)}
     assert {row[2] for row in got if row[0] in (406, 407)} == {406}
     assert vectors.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+def test_passages_equal_brute_force(spark):
+    """Paragraphs that are alike, also through others in between, form one passage."""
+    rng, rows = random.Random(9), []
+    for i in range(8):
+        words = prose(700 + i, 80).replace(".", "").split()
+        for k in range(8):  # each variant changes a word of the one before, so the ends of a chain differ a lot
+            words = list(words)
+            words[rng.randrange(80)] = f"other{i}x{k}"
+            rows.append((100 * i + k, " ".join(words)))
+
+    def runs(text):
+        words = text.split()
+        return {tuple(words[at:at + 5]) for at in range(len(words) - 4)}
+
+    links = [(a, b) for a, text in rows for b, other in rows
+             if a < b and len(runs(text) & runs(other)) >= 0.8 * len(runs(text) | runs(other))]
+    want = defaultdict(set)
+    for doc_id, top in smallest_reachable({doc_id for doc_id, _ in rows}, links).items():
+        want[top].add(doc_id)
+    found = defaultdict(set)
+    for row in passages.repeated_passages(documents(spark, rows)).where("start = 0").collect():
+        found[row.passage_id].add(row.doc_id)
+    groups = {frozenset(ids) for ids in want.values() if len(ids) > 1}
+    assert {frozenset(ids) for ids in found.values()} == groups and len(groups) >= 8
