@@ -9,6 +9,7 @@ neither repeat nor lose rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,10 +151,6 @@ def stream_transaction_quarantine(raw_stream: DataFrame, quarantine_path: str, s
     return run_batches_available(raw_stream, handle, checkpoint)
 
 
-def _version_path(history_path: str, batch_id: int) -> str:
-    return f"{history_path}/version={batch_id:012d}"
-
-
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -163,34 +160,46 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def latest_history_version(spark: SparkSession, history_path: str, before: int | None = None):
-    """The newest stored history version (optionally older than batch ``before``)."""
-    versions = _read_if_present(spark, history_path)
-    if versions is None:
-        return None
-    ids = versions.select("version").distinct()
-    if before is not None:
-        ids = ids.where(F.col("version") < before)
-    last = ids.agg(F.max("version")).collect()[0][0]  # one number
-    if last is None:
-        return None
-    return spark.read.parquet(_version_path(history_path, int(last)))
+def _merged_history(versions: DataFrame) -> DataFrame:
+    """One row per version: its end, once known, never changes, so a closed copy replaces an open one."""
+    fixed = F.max(F.struct("kyc_level", "created_at")).alias("v")
+    return (versions.groupBy("user_id", "valid_from").agg(fixed, F.max("valid_to").alias("valid_to"))
+            .select("user_id", "v.kyc_level", "valid_from", "valid_to", "v.created_at").select(*HISTORY_COLUMNS))
+
+
+def current_history(spark: SparkSession, history_path: str, before: int | None = None) -> DataFrame | None:
+    """The stored history, merged on read (optionally without batch ``before`` and later ones)."""
+    changes = _read_if_present(spark, f"{history_path}/changes")
+    base, upto = latest_base(spark, f"{history_path}/base")
+    if changes is not None:
+        newer = F.col("batch_id") > upto
+        changes = changes.where(newer if before is None else newer & (F.col("batch_id") < before)).drop("batch_id")
+    parts = [part for part in (base, changes) if part is not None]
+    return _merged_history(reduce(DataFrame.unionByName, parts)) if parts else None
+
+
+def compact_history(spark: SparkSession, history_path: str) -> int:
+    """Fold the changes of all finished batches into one table (see ``fold_changes``)."""
+    return fold_changes(spark, f"{history_path}/changes", f"{history_path}/base", _merged_history)
 
 
 def stream_kyc_history(extract_stream: DataFrame, history_path: str, checkpoint: str) -> int:
     """Fold arriving user extracts into the KYC history, in ascending extract order.
 
     Every extract arrives whole within one micro-batch (one file per extract
-    and whole files per trigger); a batch's extracts are applied oldest first
-    to the previous version, and the result is written as a new version named
-    by the batch id.  Re-delivered extracts change nothing, and a replayed
-    batch rewrites its own version from the same predecessor.
+    and whole files per trigger); a batch's extracts are applied oldest first.
+    A batch writes only versions that it opened or closed and the open versions of its own users, in a folder named by the
+    batch id.  Re-delivered extracts change nothing, and a replayed batch rewrites its own folder from
+    the state before it.  Read the history with ``current_history``.
     """
     spark = extract_stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_history_version(spark, history_path, before=batch_id)
-        nxt = apply_extracts(previous, stage_users(batch)).select(*HISTORY_COLUMNS)
-        nxt.write.mode("overwrite").parquet(_version_path(history_path, batch_id))
+        staged = stage_users(batch)
+        previous = current_history(spark, history_path, before=batch_id)
+        if previous is not None:
+            previous = previous.where("valid_to is null").join(staged.select("user_id").distinct(), "user_id", "left_semi")
+        changed = apply_extracts(previous, staged).select(*HISTORY_COLUMNS)
+        changed.write.mode("overwrite").parquet(f"{history_path}/changes/batch_id={batch_id}")
 
     return run_batches_available(extract_stream, handle, checkpoint)

@@ -159,9 +159,22 @@ def test_stream_kyc_history_equals_snapshot(spark, odd_dir):
         stream = stream_table(spark, f"{root}/landing/*", schemas.USER_EXTRACTS)
         sj.stream_kyc_history(stream, f"{root}/history", f"{root}/ck")
 
-    run_phases(drops, once)
-    got = sj.latest_history_version(spark, f"{root}/history")
-    assert Counter(got.collect()) == Counter(jobs.kyc_history_snapshot(spark, odd_dir).collect())
+    drops[0]()
+    once()
+    sj.compact_history(spark, f"{root}/history")
+    drops[1]()
+    once()
+    want = Counter(jobs.kyc_history_snapshot(spark, odd_dir).collect())
+    assert Counter(sj.current_history(spark, f"{root}/history").collect()) == want
+    # One extract sent again writes its own users only, and changes nothing.
+    last = users.where(F.col("extract_date") == users.agg(F.max("extract_date")).scalar())
+    last.write.parquet(f"{root}/landing/drop-3")
+    once()
+    changes = spark.read.parquet(f"{root}/history/changes")
+    newest = changes.where(F.col("batch_id") == changes.agg(F.max("batch_id")).scalar())
+    assert newest.count() <= last.select("user_id").distinct().count()
+    sj.compact_history(spark, f"{root}/history")
+    assert Counter(sj.current_history(spark, f"{root}/history").collect()) == want
 
 
 def test_transaction_state_ignores_order_and_repeats(spark, odd_dir):
