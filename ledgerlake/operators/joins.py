@@ -9,19 +9,36 @@ small side once per bucket.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SALT_BUCKETS = 16
+# Bytes that a value takes in a row; 16 for types that are not listed.
+FIXED_BYTES = {"boolean": 8, "integer": 8, "long": 8, "double": 8, "date": 8, "timestamp": 8}
+
+
+# A side is broadcast only up to this size, however few rows it has.
+BROADCAST_BYTES = 512 * 1024 * 1024
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (only counts reach the driver)."""
-    return df.count() <= max_rows
+def fits(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is within both bounds (only two numbers reach the driver).
+
+    Text counts with its length, and other values with the usual size of their type.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    fixed = sum(FIXED_BYTES.get(f.dataType.typeName(), 16) for f in df.schema.fields)
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0)) for name in texts]
+    rows, text_bytes = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(reduce(add, sizes, F.lit(0).cast("long"))), F.lit(0))).first()
+    return rows <= max_rows and rows * fixed + text_bytes <= max_bytes
 
 
 def choose_strategy(small: DataFrame, max_rows: int) -> str:
-    """'broadcast' when ``small`` is checked to hold at most ``max_rows`` rows, else 'salted'.
+    """'broadcast' when ``small`` is checked to be within ``max_rows`` and ``BROADCAST_BYTES``, else 'salted'.
 
     Callers that join a static side to many batches decide once and pass the
     result to every batch.
@@ -34,7 +51,7 @@ def small_side_join(facts: DataFrame, small: DataFrame, condition: Column, how:
                     buckets: int = SALT_BUCKETS) -> DataFrame:
     """Join ``facts`` to ``small`` on ``condition`` with a broadcast or a salted shuffle.
 
-    ``strategy="auto"`` checks the size of ``small`` against ``max_rows`` now.
+    ``strategy="auto"`` checks the size of ``small`` now (see ``fits``).
     For the salted join, ``spread_by`` is a fact column whose hash picks the
     bucket; it is deterministic, so a retried task sends each row to the same
     bucket.

@@ -4,8 +4,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import history as hist
+from ledgerlake.operators.joins import fits
 from ledgerlake.operators.pricing import asof_rate_join
 from ledgerlake.plans import jobs
 from ledgerlake.plans.warehouse import fact_of
@@ -42,3 +44,10 @@ def test_batch_jobs_run_no_python_on_executors(spark, small_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, small_dir))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
+
+
+def test_broadcast_is_bounded_in_rows_and_bytes(spark):
+    small = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"), F.lit(None).cast("string").alias("none"))
+    assert fits(small, 100) and not fits(small, 99)
+    assert fits(small, 100, 110_000) and not fits(small, 100, 100_000)
+    assert fits(small.limit(0), 0)
