@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlake.llm.storage import stored
 
 #: Subsequences of three letters count if they lie within this many characters ...
-SPAN = 6
+SPAN = 7
 #: ... and each character that they stretch over lowers their weight by this factor.
 DECAY = 0.7
 STEPS = [(a, b, DECAY ** (b + 1)) for b in range(2, SPAN) for a in range(1, b)]
@@ -35,12 +35,20 @@ AROUND = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 #: logarithm of the likelihood ratio, which chance exceeds for one word in 3,000.
 SURE = 13.0
 SPELLED_OUT = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
+#: Neighbouring words of at most this many characters each may be one that was cut in two.
+PART = 4
 
 
 def words_of(text: str | None) -> set[str]:
-    """Distinct lower-case words; letters that stand alone in a row form one more word."""
+    """Distinct lower-case words, and what may be one word written apart.
+
+    Letters that stand alone in a row form one more word, and so do two short neighbours, which
+    keep a space between them.
+    """
     text = (text or "").lower().replace("\0", " ")
-    return {*text.split(), *("".join(run.split()) for run in SPELLED_OUT.findall(text))}
+    words = text.split()
+    return {*words, *("".join(run.split()) for run in SPELLED_OUT.findall(text)),
+            *(f"{a} {b}" for a, b in zip(words, words[1:]) if len(a) <= PART and len(b) <= PART)}
 
 
 class Model(NamedTuple):
@@ -93,7 +101,8 @@ def word_weight(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float
 def kernel_sums(words: list[str], weights: np.ndarray, block: int = 50_000) -> np.ndarray:
     """For each word, the weights of its subsequences, each by its decay, over the word's norm.
 
-    The norm takes a word's subsequences as all different, so it depends on its length.
+    The norm takes a word's subsequences as all different.  Signs between letters lower a word's
+    sum and its norm alike, so that "i-d-i-o-t" is still close to "idiot".
     """
     result = [np.zeros(0)]
     for lo in range(0, len(words), block):
@@ -103,30 +112,32 @@ def kernel_sums(words: list[str], weights: np.ndarray, block: int = 50_000) -> n
         codes = CODES[np.minimum(points, 0xFFFF)]
         used = len(codes) - SPAN
         high, low = codes[:used] * LETTERS * LETTERS, codes * LETTERS
-        sums = np.zeros(len(codes), np.float32)
+        letter = (codes > 0) & (codes < SIGN)
+        sums, squares = np.zeros((2, len(codes)), np.float32)
         for a, b, decay in STEPS:
             sums[:used] += np.float32(decay) * weights[high + low[a:a + used] + codes[b:b + used]]
+            squares[:used] += np.float32(decay ** 2) * (letter[:used] & letter[a:a + used] & letter[b:b + used])
         starts = np.cumsum(sizes) - sizes
-        letters = np.add.reduceat(((codes > 0) & (codes < SIGN)).astype(np.int64), starts)
-        result.append(np.add.reduceat(sums, starts) / _norms(letters))
+        result.append(np.add.reduceat(sums, starts) / _norm(np.add.reduceat(squares, starts)))
     return np.concatenate(result)
 
 
-def _norms(letters: np.ndarray) -> np.ndarray:
-    squares = sum(decay ** 2 * np.maximum(letters - b, 0) for _, b, decay in STEPS)
-    return np.sqrt(np.maximum(squares, DECAY ** 6))
+def _norm(squares: np.ndarray | float) -> np.ndarray | float:
+    """At least that of three letters with a sign between each, so that scattered letters count little."""
+    return np.sqrt(np.maximum(squares, DECAY ** 10))
 
 
 def _subsequences(word: str) -> np.ndarray:
     """A word's own weights: what ``kernel_sums`` needs to compare others with it."""
-    weights = np.zeros(LETTERS ** 3, np.float32)
+    weights, squares = np.zeros(LETTERS ** 3, np.float32), 0.0
     codes = CODES[np.minimum(np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32), 0xFFFF)]
     for a, b, decay in STEPS:
         for i in range(len(codes) - b):
             triple = codes[i], codes[i + a], codes[i + b]
             if SIGN not in triple:
                 weights[(triple[0] * LETTERS + triple[1]) * LETTERS + triple[2]] += decay
-    return weights / _norms(np.array([np.sum((codes > 0) & (codes < SIGN))]))[0]
+                squares += decay ** 2
+    return weights / _norm(squares)
 
 
 def fit(insults: list[str], others: list[str], landmarks: list[str], cost: float = 1000.0) -> np.ndarray:
@@ -165,7 +176,7 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             own = words_of(text)
             # The least checksum of a text's words is mostly the same for near copies.
             family = min((crc32(word.encode("utf-8", "surrogatepass")) for word in own), default=0)
-            stripped = {word for word in (AROUND.sub("", word) for word in own) if 3 <= len(word) <= 40}
+            stripped = {word for word in (AROUND.sub("", word) for word in own) if len(word) >= 3}
             words += stripped
             toxic += [label] * len(stripped)
             families += [family] * len(stripped)
@@ -174,7 +185,7 @@ def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", max_rows: int = 5_000, max_insults: int = 400,
+          label_col: str = "toxic", max_rows: int = 5_000,
           max_landmarks: int = 120, max_others: int = 8_000) -> Model | None:
     """Learn from labelled texts (label 1: toxic) which words make a text toxic.
 
@@ -184,6 +195,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     as well; near copies of one text count once.  The machine learns those that alone make a
     text toxic, to know them misspelled.  It is trained twice, the second time also on the clean
     words that it took for insults.  Returns None if there are no typical words.
+
+    ``max_landmarks`` bounds the insults that others are compared with, and ``max_others`` the
+    clean words drawn as counterexamples; half as many of those most like insults come on top.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"), F.xxhash64(id_col).alias("draw"))
@@ -205,7 +219,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return pd.Series([word_weight(a, b, *totals) for a, b in zip(toxic, clean)], dtype=float)
 
     # Also words that would be typical but for one clean text, to judge that text without itself.
-    near = (counts.where("toxic >= 3").withColumn("weight", weigh("toxic", F.greatest(F.col("clean") - 1, F.lit(0))))
+    near = (counts.where("toxic >= 3 and word not like '% %'").withColumn("weight", weigh("toxic", F.greatest(F.col("clean") - 1, F.lit(0))))
             .where("weight > 0").select("word", "toxic", "clean").collect())
     seen = {row.word: (row.toxic, row.clean) for row in near}
     typical = {word: weight for word, pair in seen.items() if (weight := word_weight(*pair, *totals))}
@@ -223,7 +237,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ranked = sorted(typical, key=lambda word: (-typical[word], word))
     # In small samples no word may be enough alone; then the heaviest are learned.
     enough = min(-line["offset"] / max(line["slope"], 1e-9), 0.8 * typical[ranked[0]])
-    insults = [word for word in ranked if typical[word] >= enough][:max_insults]
+    insults = [word for word in ranked if typical[word] >= enough]
     clean = counts.where("clean > 0")
     others = [row.word for row in clean.orderBy(F.xxhash64("word")).limit(max_others).collect()]
     landmarks = insults[:max_landmarks] + others[:max_landmarks // 3]

@@ -1,8 +1,10 @@
 """Quality, toxicity, mixing, urls and page texts on small tables."""
 
+import math
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -44,15 +46,38 @@ def test_toxicity_sees_through_misspelling(spark):
     labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
     model = toxicity.train(documents(spark, [row[:2] for row in rows]), labels)
     tests = [(1, prose(900, 80)), (2, prose(901, 40) + " zorkel " + prose(902, 40)), (3, "you blanfug!"), (4, "z-o-r-kel"),
-             (5, "you z o r k e l"), (6, None), (7, "")]
+             (5, "you z o r k e l"), (6, None), (7, ""), (8, prose(903, 40) + " z-o-r-k-e-l"), (9, "zor kel you"),
+             (10, "b.l.a.n.f.u.g"), *((i, prose(i, 80)) for i in range(1000, 1040))]
     scores = {row.doc_id: row.score for row in toxicity.score_toxicity(documents(spark, tests), model).collect()}
     assert all(0 <= score <= 1 for score in scores.values())
-    assert min(scores[2], scores[3], scores[5]) >= 0.5 > max(scores[1], scores[6], scores[7])
-    assert scores[4] > scores[1]
+    insults = {2, 3, 4, 5, 8, 9, 10}
+    assert {doc_id for doc_id, score in scores.items() if score >= 0.5} == insults
     assert toxicity.train(documents(spark, tests), labels.limit(0)) is None
     assert toxicity.score_toxicity(documents(spark, tests), None).agg({"score": "max"}).first()[0] == 0
 
 
+def subsequences(word):
+    """Brute force: each three letters in a row, perhaps with gaps, with their weights."""
+    found = Counter()
+    for places in combinations(range(len(word)), 3):
+        stretch = places[2] - places[0] + 1
+        if stretch <= toxicity.SPAN and all(word[i].isalpha() for i in places):
+            found[tuple(word[i] for i in places)] += toxicity.DECAY ** stretch
+    return found
+
+
+def test_kernel_equals_listed_subsequences():
+    words = ["zorkel", "z-o-r-k-e-l", "zor kel", "zxorkel", "korzel", "orkel!", "blanfug"]  # made-up insults and variants
+    for landmark in words:
+        own = subsequences(landmark)
+        sums = toxicity.kernel_sums(words, toxicity._subsequences(landmark))
+        for word, found in zip(words, sums):
+            other = subsequences(word)
+            expected = (sum(own[key] * other[key] for key in own)
+                        / math.sqrt(sum(v * v for v in own.values()) * sum(v * v for v in other.values())))
+            assert found == pytest.approx(expected, abs=1e-5), (landmark, word)
+
+
 def test_toxicity_learns_insults_of_rare_languages(spark):
     rows = []
     for i in range(600):  # made-up insults: one in 150 texts, three in 12 texts of another language
