@@ -186,15 +186,14 @@ def point_in_time_join(facts: DataFrame, history: DataFrame, key: str = "user_id
     of a user never overlap, so the row count is preserved.  The user key is
     the join key and the interval a residual condition, so Spark never uses a
     nested loop.  A history checked to be small is broadcast; a larger one is
-    joined with salting on the fact time, so a user holding a large share of
-    the facts is spread over many tasks.  ``strategy`` ('auto', 'broadcast',
+    joined by a shuffle that spreads a user holding a large share of the facts
+    over many tasks by the fact time.  ``strategy`` ('auto', 'broadcast',
     'salted') lets a caller that joins one history to many batches decide once.
     """
     h = history.select(F.col(key).alias("_h_key"), F.col("valid_from").alias("_h_from"),
                        F.col("valid_to").alias("_h_to"), F.col("kyc_level").alias(level_alias))
-    cond = ((F.col(key) == F.col("_h_key")) & (F.col("_h_from") <= F.col(ts))
-            & (F.col("_h_to").isNull() | (F.col(ts) < F.col("_h_to"))))
-    joined = small_side_join(facts, h, cond, "left", F.col(ts), strategy, broadcast_rows)
+    valid = (F.col("_h_from") <= F.col(ts)) & (F.col("_h_to").isNull() | (F.col(ts) < F.col("_h_to")))
+    joined = small_side_join(facts, h, {key: "_h_key"}, "left", F.col(ts), valid, strategy, broadcast_rows)
     return joined.drop("_h_key", "_h_from", "_h_to")
 
 
@@ -206,6 +205,6 @@ def current_level_join(facts: DataFrame, history: DataFrame, key: str = "user_id
     """
     current = (history.where(F.col("valid_to").isNull())
                .select(F.col(key).alias("_c_key"), F.col("kyc_level").alias(alias)))
-    joined = small_side_join(facts, current, F.col(key) == F.col("_c_key"), "left", F.col(ts),
+    joined = small_side_join(facts, current, {key: "_c_key"}, "left", F.col(ts),
                              max_rows=BROADCAST_HISTORY_ROWS)
     return joined.drop("_c_key")

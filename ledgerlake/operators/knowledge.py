@@ -63,8 +63,8 @@ def level_as_known_join(facts: DataFrame, knowledge: DataFrame, ts: str = "creat
     k = knowledge.select(F.col("user_id").alias("_k_user"), F.col("valid_from").alias("_k_from"), F.col("valid_to").alias("_k_to"),
                          F.col("known_from").alias("_k_known"), F.col("known_until").alias("_k_until"), F.col("kyc_level").alias(level_alias))
     day = utc_day(known_at)
-    condition = ((F.col("user_id") == F.col("_k_user")) & (F.col("_k_from") <= F.col(ts))
+    condition = ((F.col("_k_from") <= F.col(ts))
                  & (F.col("_k_to").isNull() | (F.col(ts) < F.col("_k_to")))
                  & (F.col("_k_known") <= day) & (F.col("_k_until").isNull() | (day < F.col("_k_until"))))
-    joined = small_side_join(facts, k, condition, "left", F.col(ts), max_rows=BROADCAST_HISTORY_ROWS)
+    joined = small_side_join(facts, k, {"user_id": "_k_user"}, "left", F.col(ts), condition, max_rows=BROADCAST_HISTORY_ROWS)
     return joined.drop("_k_user", "_k_from", "_k_to", "_k_known", "_k_until")

@@ -68,35 +68,38 @@ def rate_intervals(staged_rates: DataFrame,
 
 def asof_rate_join(tx: DataFrame, staged_rates: DataFrame, currency: str = "source_currency",
                    ts: str = "created_at", tolerance_hours: int = DEFAULT_TOLERANCE_HOURS,
-                   strategy: str = "auto", broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
+                   strategy: str = "auto", broadcast_rows: int = BROADCAST_RATE_ROWS,
+                   counted: DataFrame | None = None) -> DataFrame:
     """Add ``close_rate_to_usd`` and ``rate_close_time`` without changing the row count.
 
     The code is trimmed and upper-cased; USD and USDT get rate 1 and no candle
     time.  Other codes take the latest ``<code>USDT`` candle with
     ``ts - tolerance <= close_time <= ts``.  Future candles are never used.
+    ``counted`` may hold the same transactions before other joins, to count busy hours there.
     """
     return asof_join_intervals(tx, rate_intervals(staged_rates, tolerance_hours), currency, ts,
-                               tolerance_hours, strategy, broadcast_rows)
+                               tolerance_hours, strategy, broadcast_rows, counted)
 
 
 def asof_join_intervals(tx: DataFrame, intervals: DataFrame, currency: str = "source_currency",
                         ts: str = "created_at", tolerance_hours: int = DEFAULT_TOLERANCE_HOURS,
-                        strategy: str = "auto", broadcast_rows: int = BROADCAST_RATE_ROWS) -> DataFrame:
+                        strategy: str = "auto", broadcast_rows: int = BROADCAST_RATE_ROWS,
+                        counted: DataFrame | None = None) -> DataFrame:
     """The as-of join against prepared ``rate_intervals`` (built once, reused by many batches).
 
-    Intervals checked to be small are broadcast; more are joined with salting
-    on the transaction time, so a busy (currency, hour) is spread over tasks.
+    Intervals checked to be small are broadcast; more are joined by a shuffle that
+    spreads a busy (currency, hour) over tasks by the transaction time.
     ``strategy`` ('auto', 'broadcast', 'salted') lets a caller that joins the
     same intervals to many batches decide once.
     """
     tol = tolerance_hours * MICROS_PER_HOUR
-    keyed = (tx.withColumn("_code", clean_code(currency))
-             .withColumn("_hour", F.unix_micros(hour_floor(ts))))
-    cond = ((F.col("_code") == F.col("rate_currency")) & (F.col("_hour") == F.col("hour_micros"))
-            & (F.col("close_time") <= F.col(ts))
+    hour = {"_code": clean_code(currency), "_hour": F.unix_micros(hour_floor(ts))}
+    cond = ((F.col("close_time") <= F.col(ts))
             & (F.col("next_close_time").isNull() | (F.col(ts) < F.col("next_close_time")))
             & (F.unix_micros(ts) <= F.unix_micros("close_time") + F.lit(tol)))
-    joined = small_side_join(keyed, intervals, cond, "left", F.col(ts), strategy, broadcast_rows)
+    joined = small_side_join(tx.withColumns(hour), intervals, {"_code": "rate_currency", "_hour": "hour_micros"},
+                             "left", F.col(ts), cond, strategy, broadcast_rows,
+                             counted=None if counted is None else counted.withColumns(hour))
     is_usd = F.col("_code").isin(*USD_CODES)
     return (joined
             .withColumn("close_rate_to_usd",
@@ -125,8 +128,8 @@ def same_day_rate_join(tx: DataFrame, staged_rates: DataFrame, match: str = "bas
     rates = staged_rates.select(key.alias("_r_code"), utc_day("close_time").alias("_r_day"),
                                 F.col("close_time"), F.col("close_price").alias("close_rate_to_usd"))
     keyed = tx.withColumn("_day", utc_day(ts))
-    cond = (F.col(currency) == F.col("_r_code")) & (F.col("_day") == F.col("_r_day"))
-    joined = small_side_join(keyed, rates, cond, "left", F.col(ts), strategy, broadcast_rows)
+    joined = small_side_join(keyed, rates, {currency: "_r_code", "_day": "_r_day"}, "left", F.col(ts),
+                             strategy=strategy, max_rows=broadcast_rows)
     return joined.drop("_r_code", "_r_day", "_day")
 
 
@@ -152,7 +155,7 @@ def enrich_transactions(staged_tx: DataFrame, history: DataFrame, staged_rates:
     """
     with_level = point_in_time_join(staged_tx, history)
     if pricing == "asof":
-        priced = asof_rate_join(with_level, staged_rates)
+        priced = asof_rate_join(with_level, staged_rates, counted=staged_tx)
     elif pricing == "same_day":
         priced = same_day_rate_join(with_level, staged_rates)
     else:

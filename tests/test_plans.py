@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import history as hist
-from ledgerlake.operators.joins import fits
+from ledgerlake.operators.joins import fits, hot_keys, small_side_join
 from ledgerlake.operators.pricing import asof_rate_join
 from ledgerlake.plans import jobs
 from ledgerlake.plans.warehouse import fact_of
@@ -51,3 +51,28 @@ def test_broadcast_is_bounded_in_rows_and_bytes(spark):
     assert fits(small, 100) and not fits(small, 99)
     assert fits(small, 100, 110_000) and not fits(small, 100, 100_000)
     assert fits(small.limit(0), 0)
+
+
+def test_hot_keys_are_spread_evenly_and_lose_no_row(spark):
+    # A third of the facts belong to key 0 and a tenth have no key; the small side holds key 0 twice.
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 10 == 1, None).otherwise(F.col("id"))
+    facts = spark.range(30_000).select("id", key.alias("key"), (F.col("id") % 2).alias("half"))
+    small = spark.range(0, 30_000, 2).select(F.col("id").alias("k"), F.lit("x").alias("x")).union(
+        spark.createDataFrame([(0, "y"), (None, "z")], "k long, x string"))
+    hot = {row._hot0: row._buckets for row in hot_keys(facts, ["key"], 500).collect()}
+    assert hot == {0: 20, None: 4}
+    assert hot_keys(facts, ["key"], 10_000) is None
+
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = small_side_join(facts, small, {"key": "k"}, "left", F.col("id"), F.col("half") < 2, "salted", hot_rows=500)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        plain = small_side_join(facts, small, {"key": "k"}, "left", F.col("id"), strategy="broadcast")
+        assert sorted(joined.collect(), key=str) == sorted(plain.collect(), key=str)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 40_000 and max(sizes) < 0.15 * sum(sizes)
