@@ -42,8 +42,7 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url",
-                html_col: str = "html", damping: float = 0.85, threshold: float = 0.25,
-                max_rounds: int = 20) -> DataFrame:
+                html_col: str = "html", damping: float = 0.85, threshold: float = 0.25) -> DataFrame:
     """The verdict on every page's url.
 
     The longest fitting rule decides.  Where none fits, the host decides: it is blocked
@@ -55,8 +54,11 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
 
     Returns one row per page: the id, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict``, ``trust`` and ``distrust``.  A null url, or one without ``://``, has an empty
-    host and path.  Repeated rows are judged alike; a null page has no links.
+    host and path.  Repeated rows are judged alike; a null page has no links.  ``damping`` is
+    at least 0 and below 1.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     parts = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"),
                          url_path(F.col(url_col)).alias("path"), F.col(html_col).alias("html"))
     judged = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
@@ -70,9 +72,9 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", ur
     total = links.groupBy("source").agg(F.sum("n_links").alias("all_links"))
     shares = stored(links.join(total, "source")
                     .select("source", "target", (damping * F.col("n_links") / F.col("all_links")).alias("share")))
-    trust = propagate(hosts.select("host", F.col("allowed").alias("seed")), shares, F.sum, max_rounds)
+    trust = propagate(hosts.select("host", F.col("allowed").alias("seed")), shares, F.sum)
     backwards = shares.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
-    distrust = propagate(hosts.select("host", F.col("blocked").alias("seed")), backwards, F.max, max_rounds)
+    distrust = propagate(hosts.select("host", F.col("blocked").alias("seed")), backwards, F.max)
     scores = (hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
               .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").na.fill(0.0))
     by_host = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
@@ -90,24 +92,22 @@ def host_links(parts: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("n_links")))
 
 
-def propagate(seeds: DataFrame, shares: DataFrame, size: Callable[[str], Column], max_rounds: int = 20,
-              tolerance: float = 1e-4) -> DataFrame:
+def propagate(seeds: DataFrame, shares: DataFrame, size: Callable[[str], Column], tolerance: float = 1e-4) -> DataFrame:
     """``host`` and ``score`` of all hosts that the seeds reach.
 
     A host's score is its ``seed`` plus the ``share`` of the score of each ``source`` whose
     ``target`` it is.  Stops once the ``size`` of what a round moves, which is the sum or the
-    maximum, is at most ``tolerance`` of that of the seeds, or after ``max_rounds``.
+    maximum, is at most ``tolerance`` of that of the seeds.
     """
     seeds = seeds.where("seed > 0")
     scores = moving = stored(seeds.select("host", F.col("seed").alias("score")))
     start = scores.agg(size("score")).first()[0] or 0.0
     # Shares of one source add up to the damping at most, and so the sum of what moves shrinks
-    # by it in each round; if those of one target do, the maximum shrinks.
-    for _ in range(max_rounds):
+    # by it in each round; if those of one target do, the maximum shrinks.  So this ends.
+    while True:
         moving = stored(moving.join(shares, moving["host"] == shares["source"])
                         .groupBy(F.col("target").alias("host")).agg(F.sum(F.col("score") * F.col("share")).alias("score")))
         left = moving.agg(size("score")).first()[0] or 0.0
         if left <= tolerance * start:
-            break
+            return scores
         scores = stored(scores.union(moving).groupBy("host").agg(F.sum("score").alias("score")))
-    return scores

@@ -6,7 +6,9 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import html_text, mixing, quality, toxicity, url_filter
 from ledgerlake.llm.url_filter import Rule
@@ -89,6 +91,20 @@ def test_toxicity_learns_insults_of_rare_languages(spark):
     assert model.score_texts([prose(i, 60) for i in range(902, 950)]).max() < 0.5
 
 
+def test_scores_on_a_cycle_equal_the_solved_equations(spark):
+    # Two hosts that link to each other keep passing scores on; a third only receives.
+    shares = {("a", "b"): 0.85, ("b", "a"): 0.6, ("b", "c"): 0.25}
+    hosts, matrix = "abc", np.zeros((3, 3))
+    for (source, target), share in shares.items():
+        matrix[hosts.index(target), hosts.index(source)] = share
+    expected = np.linalg.solve(np.eye(3) - matrix, [1.0, 0.0, 0.0])
+    found = url_filter.propagate(spark.createDataFrame([("a", 1.0), ("c", 0.0)], "host string, seed double"),
+                                 spark.createDataFrame([(*pair, share) for pair, share in shares.items()],
+                                                       "source string, target string, share double"), F.sum)
+    scores = {row.host: row.score for row in found.collect()}
+    assert [scores[host] for host in hosts] == pytest.approx(expected.tolist(), abs=2e-3)
+
+
 def test_targets_and_flow():
     targets = mixing.set_targets({"b": 100, "a": 10, None: 50}, (3, 1), 1.5, 2)
     assert [source.name for source in targets] == ["a", "b", None]
@@ -118,7 +134,7 @@ def test_urls_follow_rules_and_then_links(spark):
             (4, "http://farm.net/", '<a href="https://bad.com/1"> <a href=//bad.com/2>'), (5, "http://friend.net/#x", None),
             (6, None, None), (7, "no scheme", "x"), (8, "http://notbad.com/", None), (8, "http://notbad.com/", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    got = url_filter.filter_urls(pages, rules, max_rounds=5).collect()
+    got = url_filter.filter_urls(pages, rules).collect()
     assert len(got) == len(rows)
     by_id = {row.page_id: (row.host, row.path, row.rule, row.verdict) for row in got}
     assert by_id == {1: ("x.bad.com", "/a", "bad.com/", "block"), 2: ("bad.com", "/ok/1", "bad.com/ok/", "allow"),
@@ -132,7 +148,7 @@ def test_hosts_are_blocked_however_many_link_to_a_blocked_one(spark):
     rows = [(i, f"http://farm{i}.io/", '<a href="http://bad.com/">') for i in range(8)]
     rows.append((8, "http://news.io/", '<a href="http://bad.com/">' + "".join(f'<a href="http://site{i}.io/">' for i in range(9))))
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    got = {row.page_id: row.verdict for row in url_filter.filter_urls(pages, [Rule("block", "bad.com")], max_rounds=3).collect()}
+    got = {row.page_id: row.verdict for row in url_filter.filter_urls(pages, [Rule("block", "bad.com")]).collect()}
     assert got == {**dict.fromkeys(range(8), "block"), 8: "allow"}
 
 
