@@ -12,9 +12,13 @@ Storage is merge-on-read, so a day's work is proportional to that day's rows:
   entered the period count positive and the stored versions they replaced
   count negative, so periods a corrected row left are updated too.  Only the
   touched periods change; the current rollup is the sum of the changes.
-* ``base/D`` is a compaction: the current row per id after day D.  It is
-  written every ``compact_every`` days, so a day reads one base and a short
-  log instead of every day's folder.
+* ``base/D`` is a compaction: the current row per id after day D, so a day reads
+  one base and a short log instead of every day's folder.  It is written once
+  ``compact_every`` days, and as many as the last base holds, have been added, so
+  a row is rewritten only as often as the number of days doubles.
+
+Most ids land once.  Only their digests are shuffled; whole rows are for ids that
+land again.
 * ``done/`` lists finished days with the number of rows each had, written after
   a chunk's rollup changes.  A run resumes at the first landing day that is not
   listed or has gained rows since, and processes all days from there again
@@ -42,7 +46,7 @@ from ledgerlake.functions import month_start, quarter_start, utc_day
 from ledgerlake.functions.timecols import day_start
 from ledgerlake.operators import marts
 from ledgerlake.operators.history import BROADCAST_HISTORY_ROWS, point_in_time_join
-from ledgerlake.operators.incremental import latest_per_key
+from ledgerlake.operators.incremental import latest_per_rarely_repeated_key, repeated_keys, with_keys
 from ledgerlake.operators.joins import choose_strategy
 from ledgerlake.operators.pricing import BROADCAST_RATE_ROWS, asof_join_intervals, value_in_usd
 from ledgerlake.operators.staging import stage_transactions
@@ -161,15 +165,10 @@ class IncrementalRefresh:
             out = out.unionByName(p)
         return out
 
-    @staticmethod
-    def _latest(rows: DataFrame) -> DataFrame:
-        best = F.max(F.struct("_order", *[F.col(c) for c in marts.FACT_COLUMNS if c != "transaction_id"]))
-        return rows.groupBy("transaction_id").agg(best.alias("b")).select("transaction_id", "b.*")
-
     def current_rows(self, before_day=None) -> DataFrame | None:
         """Latest row per id (completed or not) over finished days before ``before_day``."""
         frames = self._state_frames(before_day)
-        return None if frames is None else self._latest(frames)
+        return None if frames is None else latest_per_rarely_repeated_key(frames, "transaction_id", ["_order"])
 
     def current_fact(self) -> DataFrame:
         rows = self.current_rows()
@@ -218,30 +217,34 @@ class IncrementalRefresh:
                 .withColumn("batch_day", utc_day("landed_at"))
                 .where(F.col("batch_day").isin(*day_set))
                 .withColumn("_order", _order_key()))
-        winners = latest_per_key(rows, ["txn_id", "batch_day"], ["_order"])
+        winners = latest_per_rarely_repeated_key(rows, ["txn_id", "batch_day"], ["_order"])
         enriched = self._enrich(winners)
         self._log_schema = enriched.schema
         (enriched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_day").parquet(self.fact_log))
         landed = self._read_log(days)
+        frames = self._state_frames(before_day=days[0])
+        repeated = repeated_keys(landed, ["transaction_id"], frames)
+        again, new = landed, landed.limit(0)
+        if repeated is not None:
+            again, new = (with_keys(landed, ["transaction_id"], repeated, found) for found in (True, False))
+            frames = None if frames is None else with_keys(frames, ["transaction_id"], repeated)
         value = F.struct(*[F.col(c) for c in marts.FACT_COLUMNS if c != "transaction_id"])
         w = Window.partitionBy("transaction_id").orderBy("batch_day")
-        chained = landed.select("transaction_id", "batch_day", value.alias("cur"),
-                                F.lag(value).over(w).alias("prev_in_chunk"))
-        frames = self._state_frames(before_day=days[0])
+        chained = again.select("transaction_id", "batch_day", value.alias("cur"),
+                               F.lag(value).over(w).alias("prev_in_chunk"), (F.row_number().over(w) == 1).alias("first"))
         if frames is not None:
-            stored = self._latest(frames.join(landed.select("transaction_id").distinct(), "transaction_id",
-                                              "left_semi"))
-            stored = stored.select("transaction_id", F.struct(
-                *[F.col(c) for c in marts.FACT_COLUMNS if c != "transaction_id"]).alias("stored"))
+            best = F.max(F.struct("_order", value.alias("stored"))).alias("b")
+            stored = frames.groupBy("transaction_id").agg(best).select("transaction_id", "b.stored")
             chained = chained.join(stored, "transaction_id", "left")
         else:
             chained = chained.withColumn("stored", F.lit(None).cast(chained.schema["cur"].dataType))
-        first = F.row_number().over(w) == 1
-        prev = F.when(first, F.col("stored")).otherwise(F.col("prev_in_chunk"))
-        entering = chained.select("batch_day", F.col("cur").alias("v"), F.lit(1).alias("sign"))
-        leaving = chained.select("batch_day", prev.alias("v"), F.lit(-1).alias("sign"))
-        moves = (entering.unionByName(leaving)
+        prev = F.when(F.col("first"), F.col("stored")).otherwise(F.col("prev_in_chunk"))
+        entering = new.select("batch_day", value.alias("v"), F.lit(1).alias("sign"))
+        replacing = chained.select("batch_day", F.explode(F.array(
+            F.struct(F.col("cur").alias("v"), F.lit(1).alias("sign")),
+            F.struct(prev.alias("v"), F.lit(-1).alias("sign")))).alias("m")).select("batch_day", "m.v", "m.sign")
+        moves = (entering.union(replacing)
                  .where(F.col("v").isNotNull() & (F.col("v.status") == marts.COMPLETED))
                  .select("batch_day", "sign", "v.*"))
         deltas = _period_rows(moves)
@@ -251,8 +254,8 @@ class IncrementalRefresh:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_day").parquet(self.rollup_log))
         self._marks |= self._mark({d: counts.get(d, 0) for d in days})
-        since_base = [d for d in self._done if self._base_day is None or d > self._base_day]
-        if len(since_base) >= self.compact_every:
+        in_base = sum(self._base_day is not None and d <= self._base_day for d in self._done)
+        if len(self._done) - in_base >= max(self.compact_every, in_base):
             self._compact(days[-1])
 
     def _read_log(self, days: list) -> DataFrame:

@@ -6,7 +6,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import marts
-from ledgerlake.operators.incremental import rows_after_high_water_mark
+from ledgerlake.operators import incremental
+from ledgerlake.operators.incremental import latest_per_key, latest_per_rarely_repeated_key, rows_after_high_water_mark
 from ledgerlake.operators.pricing import rate_intervals
 from ledgerlake.plans import jobs, reference_sql
 from ledgerlake.plans.incremental import IncrementalRefresh
@@ -59,6 +60,32 @@ def test_rows_that_land_later_on_a_processed_day_are_kept(spark, small_dir):
         assert Counter(refresh.current_rollup(grain).collect()) == Counter(once.current_rollup(grain).collect()), grain
 
 
+def test_compactions_grow_apart(spark, small_dir):
+    state = f"{shared_root(spark)}/tests/incremental/{uuid.uuid4().hex}"
+    history = jobs.write_parquet(jobs._history(spark, small_dir), f"{state}/h")
+    intervals = jobs.write_parquet(rate_intervals(jobs._staged_rates(spark, small_dir)), f"{state}/iv")
+    refresh = IncrementalRefresh(spark, state, history, intervals, compact_every=2)
+    refresh.run(tables.raw_transactions(spark, small_dir), max_days=12, days_per_job=2)
+    days = sorted(refresh._marks)
+    bases = spark.read.parquet(f"{state}/base").select("base_day").distinct().collect()
+    assert sorted(b.base_day for b in bases) == [days[1], days[3], days[7]]
+
+
+def test_only_rows_of_repeated_keys_are_shuffled(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y"), ("b", 2, "z"), ("b", 2, "w"), (None, 3, "v"), ("c", None, None)],
+                                 "k string, at int, v string")
+    want = Counter(latest_per_key(rows, "k", ["at"]).collect())
+    assert Counter(latest_per_rarely_repeated_key(rows, "k", ["at"]).collect()) == want
+    repeated = incremental.repeated_keys(rows.where("k is not null"), ["k"])
+    assert {r.k for r in incremental.with_keys(rows, ["k"], repeated).collect()} == {"b"}
+    stored = spark.createDataFrame([("a",), ("d",), ("d",)], "k string")
+    repeated = incremental.repeated_keys(rows.where("k is not null"), ["k"], stored)
+    assert {r.k for r in incremental.with_keys(rows, ["k"], repeated).collect()} == {"a", "b"}
+    monkeypatch.setattr(incremental, "MAX_REPEATED", 0)
+    assert incremental.repeated_keys(rows, ["k"]) is None
+    assert Counter(latest_per_rarely_repeated_key(rows, "k", ["at"]).collect()) == want
+
+
 def test_high_water_mark_keeps_only_strictly_later_rows(spark):
     # Made-up target and source times.
     target = spark.createDataFrame([("a", "2024-01-02 00:00:00")], "id string, created_at string") \
