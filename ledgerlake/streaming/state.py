@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.incremental import LANDED_ORDER, latest_per_key
+from ledgerlake.operators.incremental import LANDED_ORDER, latest_per_rarely_repeated_key
 from ledgerlake.operators.staging import stage_transactions
 from ledgerlake.streaming.jobs import fold_changes, with_newer_batches
 from ledgerlake.streaming.landing import run_batches_available
 
 
 def _winners(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, "txn_id", LANDED_ORDER)
+    return latest_per_rarely_repeated_key(rows, "txn_id", LANDED_ORDER)
 
 
 def stream_transaction_state(raw_stream: DataFrame, state_path: str, checkpoint: str) -> int:

@@ -195,7 +195,9 @@ def test_transaction_state_ignores_order_and_repeats(spark, odd_dir):
         once()
         raw.write.parquet(f"{root}/landing/drop-3")  # everything is delivered again
         once()
-        got = Counter(state.current_transactions(spark, f"{root}/state").collect())
+        current = state.current_transactions(spark, f"{root}/state")
+        assert "LeftAnti" in current._jdf.queryExecution().toString()  # ids that occur once are not shuffled
+        got = Counter(current.collect())
         state.compact_transactions(spark, f"{root}/state")
         assert got == Counter(state.current_transactions(spark, f"{root}/state").collect()) == (want or got), name
         want = got
