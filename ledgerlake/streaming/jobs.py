@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import utc_day
 from ledgerlake.operators import marts, quality
-from ledgerlake.operators.history import (BROADCAST_HISTORY_ROWS, HISTORY_COLUMNS, apply_extracts,
-                                          point_in_time_join)
+from ledgerlake.operators.history import HISTORY_COLUMNS, apply_extracts, point_in_time_join
 from ledgerlake.operators.joins import choose_strategy
 from ledgerlake.operators.pricing import BROADCAST_RATE_ROWS, asof_join_intervals, value_in_usd
 from ledgerlake.operators.staging import stage_transactions, stage_users
 from ledgerlake.schemas import TOTAL
-from ledgerlake.streaming.landing import append_available, run_batches_available
+from ledgerlake.streaming.landing import run_batches_available
+
+
+#: A broadcast side passes through the driver again in every micro-batch, so a history with
+#: more versions is shuffled instead.
+STREAM_HISTORY_ROWS = 500_000
 
 
 def static_strategies(history: DataFrame, intervals: DataFrame) -> tuple[str, str]:
     """Size the static sides once, before a stream starts: broadcast or salted joins."""
-    return (choose_strategy(history, BROADCAST_HISTORY_ROWS),
+    return (choose_strategy(history, STREAM_HISTORY_ROWS),
             choose_strategy(intervals, BROADCAST_RATE_ROWS))
 
 
@@ -40,17 +44,24 @@ def enrich_completed(tx: DataFrame, history: DataFrame, intervals: DataFrame,
     """
     staged = stage_transactions(tx).where(F.col("status") == marts.COMPLETED)
     leveled = point_in_time_join(staged, history, strategy=strategies[0])
-    priced = value_in_usd(asof_join_intervals(leveled, intervals, strategy=strategies[1]))
+    priced = value_in_usd(asof_join_intervals(leveled, intervals, strategy=strategies[1], counted=staged))
     return (priced.withColumnRenamed("created_at", "transaction_date")
             .withColumnRenamed("destination_currency", "currency").select(*marts.FACT_COLUMNS))
 
 
 def stream_enriched_fact(tx_stream: DataFrame, history: DataFrame, intervals: DataFrame,
                          fact_path: str, checkpoint: str) -> int:
-    """Append completed, enriched rows to the fact table as transactions land."""
+    """Append completed, enriched rows to the fact table as transactions land.
+
+    A micro-batch's rows go to ``fact_path/batch_id=N``, which a replayed batch rewrites.
+    """
     strategies = static_strategies(history, intervals)
-    return append_available(enrich_completed(tx_stream, history, intervals, strategies), fact_path,
-                            checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        enrich_completed(batch, history, intervals, strategies).write.mode("overwrite").parquet(
+            f"{fact_path}/batch_id={batch_id}")
+
+    return run_batches_available(tx_stream, handle, checkpoint)
 
 
 DAILY_KEYS = ["user_id", "kyc_level_at_transaction", "day"]
