@@ -113,6 +113,14 @@ def test_stream_fact_equals_batch_fact(spark, odd_dir, static_inputs):
     assert Counter(got.collect()) == Counter(jobs.completed_fact(spark, odd_dir).collect())
 
 
+def test_long_history_is_not_sent_to_the_driver_in_every_batch(spark, odd_dir, static_inputs, monkeypatch):
+    many = spark.range(sj.STREAM_HISTORY_ROWS + 1).selectExpr(
+        "cast(id as string) as user_id", "'L1' as kyc_level", "timestamp '2024-01-01' as valid_from", "cast(null as timestamp) as valid_to")
+    assert sj.static_strategies(many, static_inputs[1]) == ("salted", "broadcast")
+    monkeypatch.setattr(sj, "STREAM_HISTORY_ROWS", 0)
+    test_stream_fact_equals_batch_fact(spark, odd_dir, static_inputs)
+
+
 def test_stream_daily_rollup_equals_batch_rollup(spark, odd_dir, static_inputs):
     root, drops = parquet_phases(spark, odd_dir, "daily")
     history, intervals = static_inputs
