@@ -170,31 +170,44 @@ def _similar(runs: DataFrame, distinct: DataFrame) -> DataFrame:
     needed = stored(met.select("digest").distinct())
     if needed.count() <= MAX_BROADCAST:
         needed = F.broadcast(needed)
-    sets = stored(runs.join(needed, "digest").groupBy("digest").agg(F.first("shingles").alias("shingles")))
+    sets = stored(runs.join(needed, "digest").groupBy("digest").agg(F.array_distinct(F.first("shingles")).alias("shingles")))
 
-    def alike(a: str, b: str) -> Column:
-        differing = [F.bit_count(F.col(f"{a}{name}").bitwiseXOR(F.col(f"{b}{name}"))) for name in ("sketch", "sketch_2")]
-        return differing[0] + differing[1] <= MAX_DIFFERENT
-
-    to_first = stored(_verified(met.where((F.col("digest") != F.col("first.digest")) & alike("", "first."))
-                                .select(F.col("first.digest").alias("a"), F.col("digest").alias("b")).distinct(), sets))
+    to_first = (met.where((F.col("digest") != F.col("first.digest")) & _alike("", "first."))
+                .select(F.col("first.digest").alias("a"), F.col("digest").alias("b")).distinct()
+                .join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("left")), "a")
+                .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("right")), "b"))
+    to_first = stored(to_first.where(_same_passage("left", "right")).select("a", "b"))
     groups = connected_components(to_first)
     grouped = stored(met.drop("first").join(groups, met["digest"] == groups["node"], "left")
                      .withColumn("part", F.coalesce("component", "digest")).drop("node", "component"))
-    left, right = grouped.alias("l"), grouped.alias("r")
-    apart = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.digest") < F.col("r.digest"))
-                      & (F.col("l.part") != F.col("r.part")) & alike("l.", "r."))
-    others = apart.select(F.col("l.digest").alias("a"), F.col("r.digest").alias("b")).distinct()
-    return to_first.union(_verified(others, sets))
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose sets of word runs are similar enough."""
-    both = (pairs.join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("right")), "b"))
-    shared = F.size(F.array_intersect("left", "right"))
-    union = F.size(F.array_distinct("left")) + F.size(F.array_distinct("right")) - shared
-    return both.where(shared >= SIMILARITY * union).select("a", "b")
+    return to_first.union(_links_between_parts(grouped, sets))
+
+
+def _links_between_parts(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between paragraphs that share a band but are not in the same ``part``.
+
+    Many variants of a text can be nearly similar enough, each to each.  So the join itself
+    compares their words, and no pair leaves it that is not a link.
+    """
+    divided = grouped.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    rows = grouped.join(divided.select("band"), "band").join(sets, "digest")
+    left, right = rows.alias("l"), rows.alias("r")
+    links = left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.digest") < F.col("r.digest"))
+                      & (F.col("l.part") != F.col("r.part")) & _alike("l.", "r.") & _same_passage("l.shingles", "r.shingles"))
+    return links.select(F.col("l.digest").alias("a"), F.col("r.digest").alias("b"))
+
+
+def _alike(a: str, b: str) -> Column:
+    """Whether two sketches, in columns that begin with ``a`` and ``b``, differ in few bits."""
+    differing = [F.bit_count(F.col(f"{a}{name}").bitwiseXOR(F.col(f"{b}{name}"))) for name in ("sketch", "sketch_2")]
+    return differing[0] + differing[1] <= MAX_DIFFERENT
+
+
+def _same_passage(left: str, right: str) -> Column:
+    """Whether two sets of word runs are similar enough; sets of very different sizes are not compared."""
+    shared, sizes = F.size(F.array_intersect(left, right)), (F.size(left), F.size(right))
+    return ((F.least(*sizes) >= SIMILARITY * F.greatest(*sizes))
+            & (shared >= SIMILARITY * (sizes[0] + sizes[1] - shared)))
 
 
 def _units(texts: list[str | None], min_words: int) -> tuple[list[tuple[int, int, int]], list[bytes], np.ndarray]:

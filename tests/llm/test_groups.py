@@ -135,6 +135,27 @@ def test_vector_links_match_brute_force(spark):
     assert {row[2] for row in got if row[0] in (406, 407)} == {406}
     assert vectors.near_duplicate_vectors(frame.limit(0)).count() == 0
 
+def joined_rows(node):
+    """Rows that each join of an executed plan returned."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return joined_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return joined_rows(node.plan())
+    found = [node.metrics().apply("numOutputRows").value()] if "Join" in node.nodeName() else []
+    return found + [n for i in range(node.children().size()) for n in joined_rows(node.children().apply(i))]
+
+
+def test_variants_that_are_not_similar_enough_make_no_pairs(spark):
+    common = list(range(70))
+    # Made up: 60 sets in one band with equal sketches; only the last two are similar enough.
+    rows = [(i, 0, 0, 1, i, common + [1000 * i + j for j in range(1, 16)]) for i in range(1, 60)]
+    rows.append((60, 0, 0, 1, 60, rows[-1][-1][:-1] + [-1]))
+    frame = spark.createDataFrame(rows, "digest long, sketch long, sketch_2 long, band long, part long, shingles array<int>")
+    links = passages._links_between_parts(frame.drop("shingles"), frame.select("digest", "shingles"))
+    assert [tuple(row) for row in links.collect()] == [(59, 60)]
+    assert max(joined_rows(links._jdf.queryExecution().executedPlan())) <= len(rows)  # all pairs would be 1,770
+
+
 def test_passages_equal_brute_force(spark):
     """Paragraphs that are alike, also through others in between, form one passage."""
     rng, rows = random.Random(9), []
