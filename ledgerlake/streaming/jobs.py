@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import utc_day
+from ledgerlake.functions import hour_floor, utc_day
 from ledgerlake.operators import marts, quality
 from ledgerlake.operators.history import HISTORY_COLUMNS, apply_extracts, point_in_time_join
 from ledgerlake.operators.joins import choose_strategy
@@ -35,6 +35,15 @@ def static_strategies(history: DataFrame, intervals: DataFrame) -> tuple[str, st
             choose_strategy(intervals, BROADCAST_RATE_ROWS))
 
 
+def _of_same_hours(intervals: DataFrame, staged: DataFrame) -> DataFrame:
+    """The intervals of hours that a batch has transactions in.
+
+    What is broadcast passes through the driver in every batch, so it must not be the whole table.
+    """
+    hours = staged.select(F.unix_micros(hour_floor("created_at")).alias("hour_micros")).distinct()
+    return intervals.join(F.broadcast(hours), "hour_micros", "left_semi")
+
+
 def enrich_completed(tx: DataFrame, history: DataFrame, intervals: DataFrame,
                      strategies: tuple[str, str] = ("auto", "auto")) -> DataFrame:
     """Completed fact rows of raw transaction rows, batch or streaming.
@@ -43,6 +52,8 @@ def enrich_completed(tx: DataFrame, history: DataFrame, intervals: DataFrame,
     left joins, so each arriving row is priced and leveled on arrival.
     """
     staged = stage_transactions(tx).where(F.col("status") == marts.COMPLETED)
+    if strategies[1] == "broadcast" and not tx.isStreaming:
+        intervals = _of_same_hours(intervals, staged)
     leveled = point_in_time_join(staged, history, strategy=strategies[0])
     priced = value_in_usd(asof_join_intervals(leveled, intervals, strategy=strategies[1], counted=staged))
     return (priced.withColumnRenamed("created_at", "transaction_date")

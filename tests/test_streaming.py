@@ -121,6 +121,18 @@ def test_long_history_is_not_sent_to_the_driver_in_every_batch(spark, odd_dir, s
     test_stream_fact_equals_batch_fact(spark, odd_dir, static_inputs)
 
 
+def test_only_rates_of_a_batch_are_sent_to_its_tasks(spark, odd_dir, static_inputs, monkeypatch):
+    history, intervals = static_inputs
+    raw = tables.raw_transactions(spark, odd_dir)
+    day = raw.where("status = 'completed'").selectExpr("date(min(created_at))").first()[0]
+    batch, sent, join = raw.where(F.col("created_at").cast("date") == day), [], sj.asof_join_intervals
+    monkeypatch.setattr(sj, "asof_join_intervals", lambda tx, rates, **more: sent.append(rates) or join(tx, rates, **more))
+    rows = sj.enrich_completed(batch, history, intervals, ("broadcast", "broadcast"))
+    assert sent[0].select("hour_micros").distinct().count() <= 24 < intervals.select("hour_micros").distinct().count()
+    want = jobs.completed_fact(spark, odd_dir).where(F.col("transaction_date").cast("date") == day)
+    assert Counter(rows.collect()) == Counter(want.collect())
+
+
 def test_stream_daily_rollup_equals_batch_rollup(spark, odd_dir, static_inputs):
     root, drops = parquet_phases(spark, odd_dir, "daily")
     history, intervals = static_inputs
