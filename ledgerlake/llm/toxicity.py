@@ -147,12 +147,13 @@ def fit(insults: list[str], others: list[str], landmarks: list[str], cost: float
     method).  The kernel is linear in a word's subsequences, so the machine's weights for
     landmarks turn into weights for subsequences, and scoring needs no landmark.
     """
-    maps = [_subsequences(word) for word in landmarks]
-    among = np.array([kernel_sums(landmarks, own) for own in maps])
+    # A landmark's own weights take 2 MB, so they are made again when needed, one landmark at a time.
+    owns = map(_subsequences, landmarks)
+    among, rows = map(np.array, zip(*((kernel_sums(landmarks, own), kernel_sums(insults + others, own)) for own in owns)))
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     kept = values > 1e-3
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    rows = np.array([kernel_sums(insults + others, own) for own in maps]).T @ whiten
+    rows = rows.T @ whiten
     rows = np.hstack([rows, np.ones((len(rows), 1))])
     label = np.r_[np.ones(len(insults)), -np.ones(len(others))]
     # Both classes weigh the same in total, however many words they have.
@@ -165,7 +166,7 @@ def fit(insults: list[str], others: list[str], landmarks: list[str], cost: float
         if np.allclose(following, line, atol=1e-6):
             break
         line = following
-    return sum(share * own for share, own in zip(whiten @ line[:-1], maps)).astype(np.float32)
+    return sum(share * _subsequences(word) for share, word in zip(whiten @ line[:-1], landmarks)).astype(np.float32)
 
 
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

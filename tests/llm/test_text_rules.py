@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -80,6 +81,18 @@ def test_kernel_equals_listed_subsequences():
             assert found == pytest.approx(expected, abs=1e-5), (landmark, word)
 
 
+def test_fit_holds_few_landmarks_at_once():
+    words = sorted({*prose(1, 400).split()})[:80]
+    tracemalloc.start()
+    try:
+        weights = toxicity.fit(words[:20], words[20:], words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(words) == 80 and peak < 20 * weights.nbytes
+    assert toxicity.kernel_sums(words[:20], weights).min() > toxicity.kernel_sums(words[20:], weights).max()
+
+
 def test_toxicity_learns_insults_of_rare_languages(spark):
     rows = []
     for i in range(600):  # made-up insults: one in 150 texts, three in 12 texts of another language
