@@ -65,14 +65,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     units = stored_table(chosen.mapInArrow(
         lambda batches: _paragraphs(batches, min_words),
         f"row_key long, id {kind}, start int, end int, digest long, bands array<long>, sketch long, sketch_2 long"), "paragraphs")
-    distinct = stored_table(units.groupBy("digest").agg(
-        F.count("*").alias("places"), F.min(F.struct("id", "start", "row_key")).alias("first"), F.first("bands").alias("bands"),
-        F.first("sketch").alias("sketch"), F.first("sketch_2").alias("sketch_2")), "distinct_paragraphs")
     # Few paragraphs are compared, so their runs of words are made again rather than all stored.
     runs = chosen.select("text").mapInArrow(lambda batches: _shingles(batches, min_words), "digest long, shingles array<int>")
-    groups = connected_components(_similar(runs, distinct))
-    classes = (distinct.drop("bands", "sketch", "sketch_2").join(groups, distinct["digest"] == groups["node"], "left")
-               .select("digest", "places", "first", F.coalesce("component", "digest").alias("passage_id")))
+    groups = connected_components(_similar(runs, units))
+    distinct = units.groupBy("digest").agg(F.count("*").alias("places"), F.min(F.struct("id", "start", "row_key")).alias("first"))
+    # Most paragraphs occur once and are like no other, so they are left out before any more shuffles.
+    classes = stored(distinct.join(groups, distinct["digest"] == groups["node"], "left")
+                     .where("places > 1 or component is not null")
+                     .select("digest", "places", "first", F.coalesce("component", "digest").alias("passage_id")))
     repeated = (classes.groupBy("passage_id").agg(F.sum("places").alias("places"), F.min("first").alias("first"))
                 .where("places > 1"))
     repeated = classes.select("digest", "passage_id").join(repeated, "passage_id")
@@ -157,32 +157,43 @@ def _cut(text: str | None, cuts) -> str | None:
     return "".join([*kept, text[at:]])
 
 
-def _similar(runs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _similar(runs: DataFrame, units: DataFrame) -> DataFrame:
     """Links between different paragraphs whose exact similarity, by their ``runs`` of words, is high enough.
 
     They connect the same paragraphs as all such pairs would.  Paragraphs that share a band are first compared
     with one of them only.  What that connects needs no other link, so each is then compared
     with those of its bands that are not connected to it yet.
     """
-    keys = distinct.select("digest", "sketch", "sketch_2", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct("digest", "sketch", "sketch_2")).alias("first")).where("n > 1")
-    met = stored(keys.join(shared.drop("n"), "band"))
+    met = stored(_in_shared_bands(units))
     needed = stored(met.select("digest").distinct())
     if needed.count() <= MAX_BROADCAST:
         needed = F.broadcast(needed)
-    sets = stored(runs.join(needed, "digest").groupBy("digest").agg(F.array_distinct(F.first("shingles")).alias("shingles")))
-
-    to_first = (met.where((F.col("digest") != F.col("first.digest")) & _alike("", "first."))
-                .select(F.col("first.digest").alias("a"), F.col("digest").alias("b")).distinct()
-                .join(sets.select(F.col("digest").alias("a"), F.col("shingles").alias("left")), "a")
-                .join(sets.select(F.col("digest").alias("b"), F.col("shingles").alias("right")), "b"))
-    to_first = stored(to_first.where(_same_passage("left", "right")).select("a", "b"))
+    sketches = units.select("digest", "sketch", "sketch_2").join(needed, "digest").dropDuplicates(["digest"])
+    sets = stored(runs.join(needed, "digest").groupBy("digest").agg(F.array_distinct(F.first("shingles")).alias("shingles"))
+                  .join(sketches, "digest"))
+
+    pairs = met.where("digest != first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
+    to_first = stored(pairs.join(sets.alias("l"), F.col("a") == F.col("l.digest"))
+                      .join(sets.alias("r"), (F.col("b") == F.col("r.digest")) & _alike("l.", "r.")
+                            & _same_passage("l.shingles", "r.shingles")).select("a", "b"))
     groups = connected_components(to_first)
     grouped = stored(met.drop("first").join(groups, met["digest"] == groups["node"], "left")
                      .withColumn("part", F.coalesce("component", "digest")).drop("node", "component"))
     return to_first.union(_links_between_parts(grouped, sets))
 
 
+def _in_shared_bands(units: DataFrame) -> DataFrame:
+    """``digest`` and ``band`` of paragraphs that share a band with a different one, and the ``first`` digest there.
+
+    Few do, but all bands must be shuffled to find them.  So that is done once, with
+    nothing but the digests, for both the count and the join.
+    """
+    keys = (units.select("digest", "bands").distinct().select("digest", F.explode("bands").alias("band"))
+            .repartition("band"))
+    shared = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("digest").alias("first")).where("n > 1")
+    return keys.join(shared.drop("n"), "band")
+
+
 def _links_between_parts(grouped: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between paragraphs that share a band but are not in the same ``part``.
 

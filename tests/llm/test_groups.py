@@ -145,6 +145,24 @@ def joined_rows(node):
     return found + [n for i in range(node.children().size()) for n in joined_rows(node.children().apply(i))]
 
 
+def shuffled_rows(node):
+    """Rows that all shuffles of an executed plan wrote; a reused shuffle counts once."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_bands_of_paragraphs_are_shuffled_once(spark):
+    # Made up: 500 paragraphs with bands of their own, but for one band that three share; one occurs twice.
+    rows = [(i, [4 * i, 4 * i + 1, 4 * i + 2, -1 if i in (7, 8, 300) else 4 * i + 3]) for i in range(500)]
+    found = passages._in_shared_bands(spark.createDataFrame(rows + rows[:1], "digest long, bands array<long>"))
+    assert sorted((row.digest, row.band, row.first) for row in found.collect()) == [(i, -1, 7) for i in (7, 8, 300)]
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) <= len(rows) + 1 + 4 * len(rows)
+
+
 def test_variants_that_are_not_similar_enough_make_no_pairs(spark):
     common = list(range(70))
     # Made up: 60 sets in one band with equal sketches; only the last two are similar enough.
